@@ -72,3 +72,22 @@ def running_count(df: DataFrame, key: Sequence[str], order_col: str = "seq", blo
         .withColumn(out_col, (F.col("_before") + F.col("_rank")).cast("bigint"))
         .drop("_before", "_rank")
     )
+
+
+def prefix_sum(numbered: DataFrame, value_col: str, out_col: str, order_col: str = "seq",
+               block_col: str = BLOCK) -> DataFrame:
+    """Running sum of ``value_col`` in ``order_col`` order, inclusive, over all rows.
+
+    Block totals are summed over earlier blocks (one row per block, broadcast) and a
+    window within each block adds the rest, so no task holds more than one block.
+    """
+    totals = numbered.groupBy(block_col).agg(F.sum(value_col).alias("_block_sum"))
+    earlier = Window.orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.withColumn("_prior", F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0))).drop("_block_sum")
+    within = Window.partitionBy(block_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        numbered.withColumn("_within", F.sum(value_col).over(within))
+        .join(F.broadcast(prior), block_col)
+        .withColumn(out_col, (F.col("_prior") + F.col("_within")).cast("bigint"))
+        .drop("_prior", "_within")
+    )

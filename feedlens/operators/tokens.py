@@ -18,13 +18,20 @@ def item_tokens(items: DataFrame, stopwords: DataFrame, min_length: int = 4,
     A stop-word list of bounded size is inlined as a hash set inside the expression; a
     larger one is applied with an anti join on exploded tokens, then regrouped.
     """
-    text = item_text(F.col("description"), F.col("title"), absent="")
     words = stopword_list(stopwords)
     if words is not None:
-        return items.select(*keep, clean_tokens(text, words, min_length).alias("tokens"))
+        return item_tokens_from_list(items, words, min_length, keep)
+    text = item_text(F.col("description"), F.col("title"), absent="")
     return _tokens_by_join(items.select(*keep, word_runs(text, min_length).alias("_runs")), stopwords, keep)
 
 
+def item_tokens_from_list(items: DataFrame, stopwords: list[str], min_length: int = 4,
+                          keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """``item_tokens`` with the stop words given as a (bounded) Python list."""
+    text = item_text(F.col("description"), F.col("title"), absent="")
+    return items.select(*keep, clean_tokens(text, stopwords, min_length).alias("tokens"))
+
+
 def _tokens_by_join(df: DataFrame, stopwords: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     runs = df.select(*keep, F.posexplode_outer("_runs").alias("pos", "word"))
     kept = runs.join(load_stopwords(stopwords), "word", "left_anti").where(

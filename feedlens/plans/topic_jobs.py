@@ -135,7 +135,7 @@ def title_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def route_by_keyword(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     routed = tokens.route_by_keyword(topic_tokens(spark, folder), keyword)
     stored = written(routed.select("partition", "offset", "tokens", "matched"), "routes", partition_by=["matched"])
-    return stored.select("partition", "offset", "matched")
+    return stored.select("partition", "offset", F.col("matched").cast("boolean").alias("matched"))
 
 
 def filter_by_keyword(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
@@ -296,3 +296,10 @@ def score_titles_with_idf(spark: SparkSession, folder: str, cutoff: dt.datetime
     model.save(path)
     stored = features.IdfModel.load(spark, path)
     return stored.transform(features.hashed_tf(after))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    from feedlens.operators.lateness import first_arrivals, late_records as late
+    from feedlens.sources.tables import with_row_order
+
+    return late(first_arrivals(with_row_order(read_table(spark, folder, "messages"))))
