@@ -103,12 +103,15 @@ def window_word_counts(stream: DataFrame, out: str, checkpoint: str, trigger: di
     """Raw description words per window, each window emitted once after the watermark
     (latest event time minus ``delay``) passes its end. Rows for closed windows are
     dropped; a late row still counts while its window is open."""
-    marked = stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-    desc = records.item_descriptions(marked)
+    # Replays share partition, offset and window; keyed on the window, the dedup state is
+    # evicted and late rows dropped by window end, the same rule as the aggregation.
+    windowed = stream.withWatermark("timestamp", delay).withColumn("w", F.window("timestamp", size))
+    deduped = windowed.dropDuplicates(["partition", "offset", "w"])
+    desc = records.item_descriptions(deduped, keep=("w",))
     words = desc.where(F.col("description").isNotNull()).select(
-        "timestamp", F.explode(raw_words(F.col("description"))).alias("word")
+        "w", F.explode(raw_words(F.col("description"))).alias("word")
     )
-    counts = words.groupBy(F.window("timestamp", size).alias("w"), "word").count().select(
+    counts = words.groupBy("w", "word").count().select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
     query = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
