@@ -26,9 +26,12 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 def records(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): later replays of a record are dropped.
 
-    Replays are identical in every column, so which copy survives does not matter.
+    Replays are identical in every column, so which copy survives does not matter, and
+    ``timestamp`` can join the key without changing the result. It does change the
+    plan: a filter on event time is then a filter on a grouping column, which Catalyst
+    pushes below the deduplicating shuffle and into the Parquet scan.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.dropDuplicates([*RECORD_KEY, "timestamp"])
 
 
 def with_payload(df: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def resent_payloads(recs: DataFrame) -> DataFrame:
     """Payloads held by two or more records: count and earliest place by arrival order.
 
     Grouped by the SHA-256 of the bytes, so the shuffle carries 32 bytes per record, not
-    the payload. ``min_by`` over the arrival struct picks the first place in one pass.
+    the payload. The minimum of the arrival struct picks the first place in one pass.
     """
     hashed = recs.where(F.col("value").isNotNull()).select(
         F.sha2(F.col("value"), 256).alias("value_sha256"),

@@ -70,7 +70,7 @@ def topic_records(spark: SparkSession, folder: str, run: StreamRun | None = None
     run = run or StreamRun.new(spark, "topic-records")
     stream = read_topic_files(spark, folder, "messages.parquet")
     _drain(jobs.topic_records(stream, run.out, run.checkpoint, DRAIN))
-    return spark.read.parquet(run.out)
+    return jobs.read_batches(spark, run.out, "records")
 
 
 def stream_item_tokens(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_keyword_routes(spark: SparkSession, folder: str, keyword: str = DEFAU
     run = run or StreamRun.new(spark, "keyword-routes")
     _drain(jobs.keyword_routes(topic_stream(spark, folder), _stopwords(spark, folder), keyword, run.out,
                                run.checkpoint, DRAIN))
-    return spark.read.parquet(run.out).select(
+    return jobs.read_batches(spark, run.out, "routes").select(
         "partition", "offset", "tokens", F.col("matched").cast("boolean").alias("matched")
     )
 
@@ -101,7 +101,7 @@ def stream_keyword_matches(spark: SparkSession, folder: str, keyword: str = DEFA
     run = run or StreamRun.new(spark, "keyword-matches")
     _drain(jobs.keyword_routes(topic_stream(spark, folder), _stopwords(spark, folder), keyword, run.out,
                                run.checkpoint, DRAIN, merged=True))
-    stored = spark.read.parquet(run.out)
+    stored = jobs.read_batches(spark, run.out, "routes")
     return stored.where(F.col("matched").cast("boolean")).select("partition", "offset", "timestamp", "tokens")
 
 

@@ -2,23 +2,27 @@
 
 Every job takes a streaming DataFrame (``feedlens.sources.topic``), an output folder and
 a checkpoint folder of its own, and returns the started ``StreamingQuery``. Outputs are
-exactly once across stops and restarts: either a file sink (its commit log records each
-batch) or ``foreachBatch`` writing ``batch=<id>`` folders with overwrite, so a retried
-batch replaces its own rows instead of adding them. ``trigger`` defaults to running
-every few seconds; pass ``{"availableNow": True}`` to drain a backlog and stop.
+exactly once across stops and restarts: ``foreachBatch`` writes ``batch=<id>`` folders
+with overwrite, so a retried batch replaces its own rows instead of adding them, and a
+delivery ledger (``feedlens.streaming.ledger``) passes each record to one batch only,
+however late a replay of it arrives. The windowed aggregations use Spark's own state
+with watermarks instead. ``trigger`` defaults to running every few seconds; pass
+``{"availableNow": True}`` to drain a backlog and stop.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import records, tfidf, tokens, windows
-from feedlens.functions.text import clean_tokens as clean_token_list, item_text, raw_words
+from feedlens.functions.text import raw_words
 from feedlens.sources.archive import checked_line
-from feedlens.sources.topic import drop_replays
+from feedlens.streaming.ledger import DeliveryLedger
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -47,24 +51,48 @@ def read_batches(spark: SparkSession, out: str, table: str, schema: str | None =
     return reader.parquet(os.path.join(out, table)).drop("batch")
 
 
-def _stream_tokens(stream: DataFrame, stopwords: list[str], keep=("partition", "offset", "timestamp")) -> DataFrame:
-    """Items of a (deduplicated) record stream with their cleaned tokens."""
-    items = records.decode_items(stream, keep=keep)
-    text = item_text(F.col("description"), F.col("title"), absent="")
-    return items.select(*keep, clean_token_list(text, stopwords).alias("tokens"))
+def _ledger(out: str) -> DeliveryLedger:
+    from pyspark.sql import SparkSession
+
+    return DeliveryLedger(SparkSession.getActiveSession(), os.path.join(out, "_delivered"))
+
+
+def exactly_once(handle: Callable[[DataFrame, int], None], out: str) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch handler so it sees each record once across batches and restarts.
+
+    The handler gets only records no earlier batch delivered; the ledger is committed
+    after the handler's writes, and a retried batch recomputes the same records.
+    """
+    ledger = _ledger(out)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = ledger.new_records(batch, batch_id).persist()
+        handle(fresh, batch_id)
+        ledger.commit(fresh, batch_id)
+        fresh.unpersist()
+
+    return run
+
+
+def _start(stream: DataFrame, handle, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    query = stream.writeStream.foreachBatch(exactly_once(handle, out)).option("checkpointLocation", checkpoint)
+    return _trigger(query, trigger).start()
 
 
 def topic_records(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Every record once, all seven columns, appended to a Parquet table."""
-    query = drop_replays(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start(out)
+    """Every record once, all seven columns, appended to the ``records`` table."""
+    columns = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*columns), out, "records", batch_id)
+
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def item_tokens(stream: DataFrame, stopwords: list[str], out: str, checkpoint: str,
                 trigger: dict | None = None, explode: bool = False) -> StreamingQuery:
     """Cleaned tokens of every item (``tokens`` table, or one row per token with
     ``explode``); rejected records go to the ``quarantine`` table."""
-    deduped = drop_replays(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
@@ -73,29 +101,26 @@ def item_tokens(stream: DataFrame, stopwords: list[str], out: str, checkpoint: s
         write_batch(toks, out, "words" if explode else "tokens", batch_id)
         write_batch(records.quarantine(batch), out, "quarantine", batch_id)
 
-    query = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def keyword_routes(stream: DataFrame, stopwords: list[str], keyword: str, out: str, checkpoint: str,
                    trigger: dict | None = None, merged: bool = False) -> StreamingQuery:
-    """Items with tokens and ``matched``, written apart by ``matched`` (file sink).
+    """Items with tokens and ``matched``, written apart by ``matched`` (``routes`` table).
 
-    With ``merged``, the two routes are computed as separate streams and recombined with
-    a union before the sink, so one output holds both.
+    With ``merged``, route A (matches) and route B (the rest) are built as separate
+    DataFrames and recombined with a union into the one output.
     """
-    routed = tokens.route_by_keyword(_stream_tokens(drop_replays(stream), stopwords), keyword)
-    if merged:
-        route_a = routed.where("matched")
-        route_b = routed.where("NOT matched")
-        routed = tokens.merge_routes(route_a, route_b)
-    query = (
-        routed.select("partition", "offset", "timestamp", "tokens", "matched")
-        .writeStream.format("parquet")
-        .partitionBy("matched")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(query, trigger).start(out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
+        routed = tokens.route_by_keyword(toks, keyword)
+        if merged:
+            routed = tokens.merge_routes(routed.where("matched"), routed.where("NOT matched"))
+        write_batch(routed.select("partition", "offset", "timestamp", "tokens", "matched"), out, "routes", batch_id,
+                    partition_by=["matched"])
+
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def window_word_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -122,7 +147,7 @@ def window_title_counts(stream: DataFrame, table_name: str, checkpoint: str, tri
                         size: str = windows.WINDOW) -> StreamingQuery:
     """Identical titles per window, the whole result re-emitted each batch into an
     in-memory table ``table_name`` that SQL can query (complete mode)."""
-    titles = records.item_titles(drop_replays(stream))
+    titles = records.item_titles(stream.dropDuplicates(["partition", "offset"]))
     counts = windows.windowed_title_counts(titles, size)
     query = (
         counts.writeStream.outputMode("complete").format("memory").queryName(table_name)
@@ -135,7 +160,7 @@ def window_title_snapshots(stream: DataFrame, out: str, checkpoint: str, trigger
                            size: str = windows.WINDOW) -> StreamingQuery:
     """The same live table kept as Parquet: each batch overwrites ``snapshot=<id>`` with
     the complete result, for results too large for driver memory."""
-    titles = records.item_titles(drop_replays(stream))
+    titles = records.item_titles(stream.dropDuplicates(["partition", "offset"]))
     counts = windows.windowed_title_counts(titles, size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -156,10 +181,8 @@ def running_tfidf(stream: DataFrame, stopwords: list[str], out: str, state: str,
     quarantine table and do not count.
     """
     store = tfidf.RegistryStore(stream.sparkSession, state)
-    deduped = drop_replays(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         base = store.latest_before(batch_id)
         items = records.decode_items(batch, keep=("partition", "offset", "timestamp", "row_order"))
         toks = tokens.item_tokens_from_list(items, stopwords, keep=("partition", "offset", "timestamp", "row_order"))
@@ -167,49 +190,39 @@ def running_tfidf(stream: DataFrame, stopwords: list[str], out: str, state: str,
         write_batch(scores.select("seq", "partition", "offset", "term", "tfidf"), out, "scores", batch_id)
         write_batch(records.quarantine(batch), out, "quarantine", batch_id)
         store.write(registry, batch_id)
-        batch.unpersist()
 
-    query = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def corpus_registry(stream: DataFrame, stopwords: list[str], state: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Upsert the term registry once per batch; every version stays readable."""
     store = tfidf.RegistryStore(stream.sparkSession, state)
-    deduped = drop_replays(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = store.latest_before(batch_id)
         toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
         store.write(tfidf.merge_registries(base, tfidf.build_registry(toks)), batch_id)
 
-    query = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, state, checkpoint, trigger)
 
 
 def items_to_table(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Typed item table plus a quarantine of rejected records with their raw payload."""
-    deduped = drop_replays(stream)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(records.decode_items(batch), out, "items", batch_id)
         write_batch(records.quarantine(batch), out, "quarantine", batch_id)
 
-    query = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def record_batches(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Which micro-batch delivered each record: ``partition, offset, batch_id``."""
-    deduped = drop_replays(stream)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("partition", "offset", F.lit(batch_id).cast("bigint").alias("batch_id")),
                     out, "deliveries", batch_id)
 
-    query = deduped.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def archive_lines(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -1,0 +1,65 @@
+"""Exactly-once record delivery for ``foreachBatch`` jobs over a topic with replays.
+
+A replay repeats a record (same partition and offset) at any later point, possibly
+days of event time later, so a watermark-bounded deduplication would either miss it or
+drop genuine late records. The ledger keeps what was delivered on shared storage
+instead of in streaming state:
+
+- ``keys/batch=B``: the (partition, offset) pairs delivered by batch B;
+- ``maxima/batch=B``: the highest offset delivered per topic partition by batch B.
+
+A batch's records are first made distinct. Those above their partition's highest
+delivered offset are new by construction (offsets rise within a partition), so only the
+rest, normally just the replays, are checked against the stored keys; the check reads
+only the stored keys that match a candidate. Nothing is dropped for lateness, and the
+per-batch maxima table is bounded by the number of topic partitions.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEY = ["partition", "offset"]
+# Candidates for replay up to this many rows are broadcast to prune the stored keys.
+MAX_BROADCAST_CANDIDATES = 1_000_000
+
+
+class DeliveryLedger:
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _read(self, table: str, batch_id: int) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(os.path.join(self.folder, table))
+        except AnalysisException:
+            return None
+        return df.where(F.col("batch") < batch_id).drop("batch")
+
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of ``batch`` that no earlier batch delivered, each once."""
+        distinct = batch.dropDuplicates(KEY)
+        maxima = self._read("maxima", batch_id)
+        if maxima is None:
+            return distinct
+        highest = maxima.groupBy("partition").agg(F.max("max_offset").alias("_highest"))
+        marked = distinct.join(F.broadcast(highest), "partition", "left")
+        fresh = marked.where(F.col("_highest").isNull() | (F.col("offset") > F.col("_highest"))).drop("_highest")
+        candidates = marked.where(F.col("offset") <= F.col("_highest")).drop("_highest")
+        keys = self._read("keys", batch_id)
+        candidate_keys = candidates.select(*KEY)
+        if candidate_keys.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES:
+            keys = keys.join(F.broadcast(candidate_keys), KEY, "left_semi")
+        unseen = candidates.join(keys, KEY, "left_anti")
+        return fresh.unionByName(unseen)
+
+    def commit(self, delivered: DataFrame, batch_id: int) -> None:
+        """Record what ``batch_id`` delivered; rewriting a retried batch is harmless."""
+        keys = delivered.select(*KEY)
+        keys.write.mode("overwrite").parquet(os.path.join(self.folder, "keys", f"batch={batch_id}"))
+        keys.groupBy("partition").agg(F.max("offset").alias("max_offset")).coalesce(1).write.mode("overwrite") \
+            .parquet(os.path.join(self.folder, "maxima", f"batch={batch_id}"))
