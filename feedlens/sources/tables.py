@@ -25,3 +25,16 @@ def with_row_order(df: DataFrame, col: str = "row_order") -> DataFrame:
 
     return df.withColumn(col, F.struct(F.col("_metadata.file_path").alias("file"),
                                        F.col("_metadata.row_index").alias("row")))
+
+
+def spread(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``target`` partitions when its scan yields fewer.
+
+    A small table stored as one row group is read by one task; spreading it lets the
+    per-row work (JSON parsing, tokenizing) use every core. A large table already has
+    at least as many splits as the cluster has cores and is returned unchanged.
+    """
+    target = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

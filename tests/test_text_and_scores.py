@@ -141,3 +141,17 @@ def test_duplicate_runs_on_topic_match_python(spark, sf001):
                 expected.add((r.partition, r.offset, t[i], i, j - i + 1))
             i = j + 1
     assert got == expected
+
+
+def test_both_replay_plans_keep_one_row_per_record(spark, data_dir):
+    import os
+
+    from feedlens.sources.tables import read_table
+
+    for folder in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
+        messages = read_table(spark, folder, "messages")
+        many = messages.repartition(4 * spark.sparkContext.defaultParallelism)
+        assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        expected = sorted(tuple(r) for r in messages.dropDuplicates(["partition", "offset"]).collect())
+        assert sorted(tuple(r) for r in records.records(many).collect()) == expected
+        assert sorted(tuple(r) for r in records.records(messages.coalesce(1)).collect()) == expected
