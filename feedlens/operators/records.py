@@ -46,7 +46,7 @@ def records(messages: DataFrame) -> DataFrame:
     )
     unique = messages.join(replayed, key, "left_anti")
     repeated = messages.join(replayed, key, "left_semi").dropDuplicates(key)
-    return unique.unionByName(repeated)
+    return unique.unionByName(repeated).select(*messages.columns)
 
 
 def with_payload(df: DataFrame) -> DataFrame:
