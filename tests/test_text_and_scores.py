@@ -152,6 +152,6 @@ def test_both_replay_plans_keep_one_row_per_record(spark, data_dir):
         messages = read_table(spark, folder, "messages")
         many = messages.repartition(4 * spark.sparkContext.defaultParallelism)
         assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-        expected = sorted(tuple(r) for r in messages.dropDuplicates(["partition", "offset"]).collect())
-        assert sorted(tuple(r) for r in records.records(many).collect()) == expected
-        assert sorted(tuple(r) for r in records.records(messages.coalesce(1)).collect()) == expected
+        expected = sorted((tuple(r) for r in messages.dropDuplicates(["partition", "offset"]).collect()), key=repr)
+        assert sorted((tuple(r) for r in records.records(many).collect()), key=repr) == expected
+        assert sorted((tuple(r) for r in records.records(messages.coalesce(1)).collect()), key=repr) == expected
