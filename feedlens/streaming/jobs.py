@@ -230,3 +230,21 @@ def archive_lines(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
     checked = stream.select("line_no", checked_line(F.col("line")).alias("line"))
     query = checked.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(query, trigger).start(out)
+
+
+def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append", trigger: dict | None = None,
+               rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's result to the driver log (for watching a job)."""
+    query = (
+        stream.writeStream.format("console").outputMode(output_mode).option("numRows", str(rows))
+        .option("truncate", "false").option("checkpointLocation", checkpoint)
+    )
+    return _trigger(query, trigger).start()
+
+
+def archive_text_lines(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An archive text folder as a stream of ``line`` rows (line feeds end lines)."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).withColumnRenamed("value", "line")
