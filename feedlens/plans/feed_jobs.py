@@ -72,6 +72,17 @@ def fetch_log_to_items(spark: SparkSession, folder: str) -> DataFrame:
     return written(table, "feed-items")
 
 
+def feed_item_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publisher and UTC day of first sighting, the categories of its feed items.
+
+    Every fetched response is parsed; an item fetched many times, or through several
+    feeds of one publisher, counts once.
+    """
+    fetches = _fetches(spark, folder)
+    found = feeds.items(fetches, _parsed(fetches), FETCH_KEY, extra=("entry_no", "fetched_at"))
+    return feeds.topics_per_day(found, read_table(spark, folder, "feed_catalog"))
+
+
 def merge_feed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sightings of every fetched item into a per-feed item store.
 

@@ -134,3 +134,46 @@ def test_archive_to_topic_payloads(spark, sf001):
     for row in published:
         obj = json.loads(row.value)
         assert "title" in obj and set(obj) <= {"title", "date", "description", "author", "categories"}
+
+
+# Made-up feeds for the topics test: one story fetched on two days and through two
+# feeds of one publisher, an uncategorized story, empty and repeated categories, and
+# an entry that the catalog does not list.
+TOPIC_FEEDS = {
+    "a": b"<rss><channel><title>A</title>"
+         b"<item><title>Rates</title><category>money</category><category/><category>money</category>"
+         b"<category>policy</category></item>"
+         b"<item><title>Weather</title></item></channel></rss>",
+    "b": b"<rss><channel><title>B</title>"
+         b"<item><title>Rates</title><category>money</category><category/><category>money</category>"
+         b"<category>policy</category></item>"
+         b"<item><title>Cup final</title><category>sport</category></item></channel></rss>",
+    "c": b"<rss><channel><title>C</title><item><title>Orphan</title><category>misc</category></item>"
+         b"</channel></rss>",
+}
+
+
+def test_feed_item_topics_counts_each_item_once(spark):
+    day1, day2 = dt.datetime(2026, 3, 2, 23, 30), dt.datetime(2026, 3, 3, 1, 0)
+    fetch_rows = [
+        (1, 1, "https://a.example/rss", day1, 200, "text/xml", bytearray(TOPIC_FEEDS["a"]), None),
+        (2, 1, "https://a.example/rss", day2, 200, "text/xml", bytearray(TOPIC_FEEDS["a"]), None),
+        (3, 2, "https://a.example/rss2", day2, 200, "text/xml", bytearray(TOPIC_FEEDS["b"]), None),
+        (4, 9, "https://c.example/rss", day2, 200, "text/xml", bytearray(TOPIC_FEEDS["c"]), None),
+        (5, 3, "https://d.example/rss", day2, None, None, None, "timed out"),
+    ]
+    fetches = spark.createDataFrame(fetch_rows, "fetch_id BIGINT, entry_no BIGINT, url STRING, fetched_at TIMESTAMP, "
+                                                "http_status INT, content_type STRING, body BINARY, error STRING")
+    catalog = spark.createDataFrame(
+        [(1, "Alpha", "news", "https://a.example/rss"), (2, "Alpha", "world", "https://a.example/rss2"),
+         (3, "Delta", "news", "https://d.example/rss")],
+        "entry_no BIGINT, publisher STRING, category STRING, url STRING",
+    )
+    found = feeds.items(fetches, feeds.parse_bodies(fetches), ["fetch_id"], extra=("entry_no", "fetched_at"))
+    got = sorted((tuple(r) for r in feeds.topics_per_day(found, catalog).collect()), key=repr)
+    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    expected = sorted([
+        ("Alpha", d1, "money", 1), ("Alpha", d1, "policy", 1), ("Alpha", d1, None, 1),
+        ("Alpha", d2, "sport", 1), (None, d2, "misc", 1),
+    ], key=repr)
+    assert got == expected
