@@ -271,17 +271,17 @@ def hashed_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_idf(spark: SparkSession, folder: str) -> DataFrame:
-    _, model = features.fit_on_titles(distinct_titles(spark, folder))
+    _, model = features.fit_on_titles(features.stored_titles(distinct_titles(spark, folder)))
     return model.buckets
 
 
 def hashed_tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    tf, model = features.fit_on_titles(distinct_titles(spark, folder))
+    tf, model = features.fit_on_titles(features.stored_titles(distinct_titles(spark, folder)))
     return model.transform(tf)
 
 
 def title_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    titles = distinct_titles(spark, folder)
+    titles = features.stored_titles(distinct_titles(spark, folder))
     tf, model = features.fit_on_titles(titles)
     return features.title_vectors(titles, tf, model)
 
@@ -291,7 +291,7 @@ def score_titles_with_idf(spark: SparkSession, folder: str, cutoff: dt.datetime
     titles = records.item_titles(topic_records(spark, folder))
     before = windows.distinct_titles(titles.where(F.col("timestamp") < F.lit(cutoff)))
     after = windows.distinct_titles(titles.where(F.col("timestamp") >= F.lit(cutoff)))
-    _, model = features.fit_on_titles(before)
+    _, model = features.fit_on_titles(features.stored_titles(before))
     path = run_folder(spark, "idf-model")
     model.save(path)
     stored = features.IdfModel.load(spark, path)
