@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from feedlens.operators.ordering import BLOCK, number_in_order, running_count
+from feedlens.session import state_root
 
 ITEM = ["partition", "offset"]
 
@@ -119,10 +120,23 @@ def empty_registry(spark: SparkSession) -> Registry:
 
 
 def build_registry(tokens: DataFrame) -> Registry:
-    """Registry of a set of items (token-less items count in ``n_docs``)."""
-    terms = term_presence(tokens).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tokens.count()
-    return Registry(terms, int(n_docs))
+    """Registry of a set of items (token-less items count in ``n_docs``).
+
+    One pass: every item adds its distinct tokens plus one null term, so a single
+    aggregation gives each term's df and, under the null term, the item count. The
+    aggregate (one row per term) is checkpointed into the shared state folder and the
+    count read back from it, so the items are not computed a second time for a count.
+    The null key gets a row from every item; map-side partial aggregation collapses it
+    inside each task before the exchange.
+    """
+    spark = tokens.sparkSession
+    present = F.coalesce(F.array_distinct("tokens"), F.array().cast("array<string>"))
+    marked = F.concat(present, F.array(F.lit(None).cast("string")))
+    counted = tokens.select(F.explode(marked).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    state_root(spark)
+    counted = counted.checkpoint(eager=True)
+    items = counted.where(F.col("term").isNull()).first()
+    return Registry(counted.where(F.col("term").isNotNull()), int(items["df"]) if items else 0)
 
 
 def merge_registries(a: Registry, b: Registry) -> Registry:
