@@ -170,7 +170,9 @@ def extend_scores(new_tokens: DataFrame, base: Registry,
     """
     numbered = sequence_items(new_tokens, order_by).withColumn("seq", F.col("seq") + F.lit(base.n_docs))
     scored = running_scores(numbered, base=base)
-    added = build_registry(new_tokens)
+    # The numbered items are stored with their tokens; counting them avoids decoding and
+    # tokenizing the new items a second time.
+    added = build_registry(numbered)
     return scored, merge_registries(base, added)
 
 
