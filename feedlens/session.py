@@ -21,7 +21,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a session with the settings the jobs assume.
 
-    UTC session time zone (windows and hours are UTC), AQE on, UI off.
+    UTC session time zone (windows and hours are UTC), AQE on, UI off. The default of 8
+    shuffle partitions suits one machine; on a cluster pass a count that gives shuffle
+    partitions of about 200 MB at the largest shuffle (arrival numbering uses it as its
+    number of blocks too).
     """
     builder = (
         SparkSession.builder.master(master)
