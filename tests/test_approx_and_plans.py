@@ -60,3 +60,16 @@ def test_cutoff_filter_reaches_the_scan(spark, sf001):
 def test_running_scores_never_use_a_single_partition_window(spark, sf001):
     plan = _plan(topic_jobs.running_tfidf(spark, sf001))
     assert "SinglePartition" not in plan
+
+
+def test_feed_and_headline_jobs_reuse_stored_rows(spark, sf001):
+    from feedlens.plans import feed_jobs
+
+    # The parse runs once, into a checkpoint; the extraction plans only read its rows.
+    for job in (feed_jobs.feed_items, feed_jobs.feed_rejects, feed_jobs.feed_item_topics):
+        plan = _plan(job(spark, sf001))
+        assert "MapInPandas" not in plan
+        assert "ExistingRDD" in plan
+    # Fitting and scoring read the stored distinct headlines, not the topic scan.
+    plan = _plan(topic_jobs.hashed_tfidf(spark, sf001))
+    assert "messages.parquet" not in plan
