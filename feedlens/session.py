@@ -79,17 +79,15 @@ _SHIPPED_CONF = "feedlens.pyfile"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (as ``--py-files`` would).
 
-    Jobs that run Python on executors (``mapInPandas``) call this once per session: the
-    package is zipped into the shared state folder and added with ``addPyFile``.
+    Jobs that run Python on executors (``mapInPandas``) call this once per session. The
+    package is zipped beside the driver program, and Spark serves it to the executors.
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_folder(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "feedlens"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="feedlens-package-"), "feedlens"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, archive)
