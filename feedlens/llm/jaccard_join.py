@@ -32,7 +32,9 @@ from feedlens.session import run_folder, ship_package
 SHINGLE = 5
 _TABLE = byte_table(lower=True)
 #: Shingles that a task gathers before it passes them on, and that one group may hold.
-_BLOCK = 2_000_000
+_BLOCK = 1 << 20
+#: Bits of a set's number that travel with shingles; all ones mark several holders.
+_SHORT = (1 << 40) - 1
 _GROUP_SETS, _GROUP_SHINGLES = 256, 1 << 16
 
 
@@ -65,29 +67,45 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["id", "n", "set"])
 
 
-def _shingle_blocks(buckets: int):
-    """Pass on each shingle of a block once: with its set, or marked as held by several."""
+def _short(name: np.ndarray) -> np.ndarray:
+    """The part of a set's number that travels with each of its shingles."""
+    return name.view(np.uint64) & np.uint64(_SHORT)
 
-    def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        names = np.fromiter(sets, np.int64, len(sets))
+
+def _by_part(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """The columns as binary values, a row for each part that has entries."""
+    order = np.argsort(part, kind="stable")
+    held, heads = np.unique(part[order], return_index=True)
+    ends = [*heads[1:].tolist(), len(part)]
+    packed = [pa.array([c[a:b].tobytes() for a, b in zip(heads.tolist(), ends, strict=True)], pa.binary())
+              for c in (column[order] for column in columns)]
+    return pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), *packed], names=["part", *"abcd"[:len(columns)]])
+
+
+def _shingle_blocks(parts: int):
+    """Pass on each shingle of a block once: with its set, or marked as held by several.
+
+    How many shingles of a set its block knows to be shared travels as flagged entries, with
+    the count in place of a shingle.
+    """
+
+    def pack(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        names = _short(np.fromiter(sets, np.int64, len(sets)))
         flat = np.concatenate(list(sets.values()))
         owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets.values()])
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat)
         flat, owner = flat[order], owner[order]
         heads = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
         count = np.diff(np.r_[heads, len(flat)])
-        shared = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(sets)).astype(np.int32)
-        flat, owner = flat[heads], np.where(count > 1, np.int32(-1), owner[heads])
-        edges = np.searchsorted(flat, np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets - (buckets == 1)))
-        rows = list(zip(np.r_[0, edges].tolist(), np.r_[edges, len(flat)].tolist(), strict=True))
-        block = int(mix(np.array([flat.sum() ^ np.uint64(len(flat))])).view(np.int64)[0])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(range(buckets), pa.int32()), pa.array([block] * buckets, pa.int64()),
-             pa.array([flat[a:b].tobytes() for a, b in rows], pa.binary()),
-             pa.array([owner[a:b].astype(np.int32).tobytes() for a, b in rows], pa.binary()),
-             pa.array([names.tobytes()] * buckets, pa.binary()),
-             pa.array([shared.tobytes() if b == 0 else b"" for b in range(buckets)], pa.binary())],
-            names=["bucket", "block", "shingles", "owners", "names", "known"])
+        known = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(sets)).astype(np.uint32)
+        flat, name = flat[heads], np.where(count > 1, np.uint64(_SHORT), names[owner[heads]])
+        part = (flat >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        yield _by_part(part, flat.astype(np.uint32), name.astype(np.uint32), (name >> np.uint64(32)).astype(np.uint8),
+                       np.zeros(len(flat), bool))
+        some = known > 0
+        names = names[some]
+        yield _by_part(names % np.uint64(parts), known[some], names.astype(np.uint32),
+                       (names >> np.uint64(32)).astype(np.uint8), np.ones(len(names), bool))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -98,43 +116,54 @@ def _shingle_blocks(buckets: int):
                         held[name] = s
                         size += len(s)
                 if size >= _BLOCK:
-                    yield pack(held)
+                    yield from pack(held)
                     held, size = {}, 0
         if held:
-            yield pack(held)
+            yield from pack(held)
+
+    return run
+
+
+def _entries(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]:
+    """All entries of the packed rows of a task, a column for each kind."""
+    held = [b for b in batches if b.num_rows]
+    return [np.frombuffer(b"".join(v for b in held for v in b.column(i + 1).to_pylist()), kind) for i, kind in enumerate(kinds)]
+
+
+def _count_shared(parts: int):
+    """Of each set, the shingles of this part that other sets hold too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, low, high, known = _entries(batches, np.uint32, np.uint32, np.uint8, bool)
+        name = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
+        held, own = name[known], shingle[known]
+        shingle, name = shingle[~known], name[~known]
+        order = np.lexsort((name, shingle))
+        shingle, name = shingle[order], name[order]
+        if len(name):
+            # Copies of a set in other blocks are one holder.
+            once = np.r_[True, (shingle[1:] != shingle[:-1]) | (name[1:] != name[:-1])]
+            shingle, name = shingle[once], name[once]
+            heads = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+            count = np.diff(np.r_[heads, len(shingle)])
+            marked = name[np.r_[heads[1:], len(name)] - 1] == _SHORT
+            shared = np.repeat((count > 1) | marked, count) & (name != _SHORT)
+            found, number = np.unique(name[shared], return_counts=True)
+            yield _by_part(found % np.uint64(parts), found, number.astype(np.uint32), np.zeros(len(found), bool))
+        if len(held):
+            yield _by_part(held % np.uint64(parts), held, own, np.ones(len(held), bool))
 
     return run
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and set, the shingles of a bucket that other sets hold too."""
-    rows = [r for b in batches for r in b.to_pylist()]
-    by_bucket: dict[int, list[dict]] = {}
-    for r in rows:
-        by_bucket.setdefault(r["bucket"], []).append(r)
-    for held in by_bucket.values():
-        names = [np.frombuffer(r["names"], np.int64) for r in held]
-        base = np.cumsum([0, *map(len, names)])
-        names = np.concatenate(names)
-        flat = np.concatenate([np.frombuffer(r["shingles"], np.uint64) for r in held])
-        owner = np.concatenate([np.where((o := np.frombuffer(r["owners"], np.int32)) < 0, -1, o + base[i])
-                                for i, r in enumerate(held)])
-        count = np.zeros(len(names), np.int64)
-        for i, r in enumerate(held):
-            if r["known"]:
-                count[base[i]:base[i + 1]] += np.frombuffer(r["known"], np.int32)
-        if len(flat):
-            order = np.argsort(flat, kind="stable")
-            flat, owner = flat[order], owner[order]
-            heads = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-            value = np.where(owner < 0, np.iinfo(np.int64).min, names[owner])
-            several = np.minimum.reduceat(value, heads) != np.maximum.reduceat(value, heads)
-            shared = np.repeat(several, np.diff(np.r_[heads, len(flat)])) & (owner >= 0)
-            count += np.bincount(owner[shared], minlength=len(names))
-        some = np.flatnonzero(count)
-        block = np.repeat([r["block"] for r in held], np.diff(base))
-        yield pa.RecordBatch.from_arrays([pa.array(block[some].astype(np.int64)), pa.array(names[some]), pa.array(count[some])],
-                                         names=["block", "set", "shared"])
+def _sum_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the parts; of the counts known within blocks, the largest stands for all copies."""
+    name, number, known = _entries(batches, np.uint64, np.uint32, bool)
+    names, place = np.unique(name, return_inverse=True)
+    most = np.zeros(len(names), np.int64)
+    np.maximum.at(most, place[known], number[known])
+    total = most + np.bincount(place[~known], number[~known], len(names)).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(total)], names=["short", "shared"])
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -146,14 +175,14 @@ def _candidate_sets(docs: DataFrame, rows: DataFrame, store: str, percent: int)
     """Sets with enough shared shingles to have a partner, each with its shingles."""
     spark = docs.sparkSession
     total = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    buckets = max(1, -(-total // _BLOCK))
-    texts = docs.select("text")
-    blocks = texts.mapInArrow(_shingle_blocks(buckets),
-                              "bucket int, block long, shingles binary, owners binary, names binary, known binary")
-    shared = (blocks.repartition(buckets, "bucket").mapInArrow(_count_shared, "block long, set long, shared long")
-              .groupBy("block", "set").agg(F.sum("shared").alias("shared")).groupBy("set").agg(F.max("shared").alias("shared")))
+    parts = max(1, -(-total // _BLOCK))
+    packed = "part int, a binary, b binary, c binary"
+    shared = (docs.select("text").mapInArrow(_shingle_blocks(parts), packed + ", d binary").repartition(parts, "part")
+              .mapInArrow(_count_shared(parts), packed).repartition(parts, "part")
+              .mapInArrow(_sum_shared, "short long, shared long"))
     first = rows.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.min("id").alias("id"))
-    chosen = first.join(shared, "set").where(F.col("shared") >= _needed(F.col("n"), percent)).select("set", "id")
+    short = F.col("set").bitwiseAND(F.lit(_SHORT)).alias("short")
+    chosen = first.select("*", short).join(shared, "short").where(F.col("shared") >= _needed(F.col("n"), percent)).select("set", "id")
     chosen.write.parquet(f"{store}/chosen")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
