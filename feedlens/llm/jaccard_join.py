@@ -76,7 +76,7 @@ def _by_part(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """The columns as binary values, a row for each part that has entries."""
     order = np.argsort(part, kind="stable")
     held, heads = np.unique(part[order], return_index=True)
-    ends = [*heads[1:].tolist(), len(part)]
+    ends = [*heads[1:].tolist(), len(part)][:len(heads)]
     packed = [pa.array([c[a:b].tobytes() for a, b in zip(heads.tolist(), ends, strict=True)], pa.binary())
               for c in (column[order] for column in columns)]
     return pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), *packed], names=["part", *"abcd"[:len(columns)]])

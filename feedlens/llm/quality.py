@@ -18,7 +18,7 @@ from feedlens.session import run_folder
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Measures judged by adaptive cutoffs, with the least distance from the median that counts as odd.
-ADAPTIVE = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3, "word_length": 4.0}
+ADAPTIVE = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.3, "word_length": 4.0}
 
 
 def measure_quality(df: DataFrame, text_col: str = "text") -> tuple[DataFrame, str]:
