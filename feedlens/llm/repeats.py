@@ -219,7 +219,7 @@ def repeated_spans(docs: DataFrame, kind: Windows, resolver: Resolver, id_col: s
     kinds = spark.read.parquet(f"{store}/kinds")
     _surroundings(docs, kinds, kind, id_col, text_col).write.parquet(f"{store}/surroundings")
     _resolve(spark.read.parquet(f"{store}/surroundings"), kind, resolver, task_rows).write.parquet(f"{store}/resolved")
-    known = kinds.drop("at").join(spark.read.parquet(f"{store}/resolved"), ["anchor", "around"])
+    known = kinds.drop("at").join(spark.read.parquet(f"{store}/resolved"), ["anchor", "around"], "left")
     whole = F.col("id") > F.col("first") if kind.earlier_only else F.col("n") > 1
     ends = mixed.join(known, ["anchor", "around"]).where(whole | (F.col("most") >= 0)).select(
         "id", "tag", "place", F.when(~whole, F.col("most")).alias("most"), F.when(~whole, F.col("least")).alias("least"))
