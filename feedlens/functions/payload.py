@@ -1,9 +1,10 @@
 """Decoding of item payloads: bytes -> JSON object -> typed fields, all JVM-side.
 
 A payload is accepted when it is valid UTF-8 and one JSON object. Parsing uses
-``try_parse_json`` (a variant), which is strict about syntax, rejects duplicate keys and
-yields null instead of failing. It tolerates text after the first value, so the first and
-last non-blank characters must also be the object's braces.
+``try_parse_json`` (a variant), which is strict about syntax, and
+yields null instead of failing. It ignores text after the first value, so the payload is
+parsed as the first of two array elements: anything beside it breaks the array or moves the
+second element.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def _only_value(text: Column) -> Column:
+    """Variant of a text that is exactly one JSON value, else null."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def payload_object(value: Column) -> Column:
     """Variant of a payload that is one JSON object in valid UTF-8, else null."""
     text = payload_text(value)
     core = F.btrim(text, F.lit(JSON_BLANKS))
-    parsed = F.try_parse_json(text)
+    parsed = _only_value(text)
     return F.when(
         parsed.isNotNull() & core.startswith(F.lit("{")) & core.endswith(F.lit("}")),
         parsed,
@@ -37,14 +45,13 @@ def reject_reason(value: Column) -> Column:
     """Why a payload is not an item, or null when it is one."""
     text = payload_text(value)
     core = F.btrim(text, F.lit(JSON_BLANKS))
-    parsed = F.try_parse_json(text)
+    parsed = _only_value(text)
     return (
         F.when(value.isNull(), F.lit("null payload"))
         .when(F.length(value) == 0, F.lit("empty payload"))
         .when(~F.is_valid_utf8(value), F.lit("invalid UTF-8"))
         .when(parsed.isNull(), F.lit("malformed JSON"))
         .when(~core.startswith(F.lit("{")), F.lit("JSON is not an object"))
-        .when(~core.endswith(F.lit("}")), F.lit("text after the JSON value"))
     )
 
 

@@ -34,12 +34,11 @@ def item_tokens_from_list(items: DataFrame, stopwords: list[str], min_length: in
 
 def _tokens_by_join(df: DataFrame, stopwords: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     runs = df.select(*keep, F.posexplode_outer("_runs").alias("pos", "word"))
-    kept = runs.join(load_stopwords(stopwords), "word", "left_anti").where(
-        F.col("word").isNull() | ~F.col("word").contains("http")
-    )
-    return kept.groupBy(*keep).agg(
+    marked = runs.join(load_stopwords(stopwords).withColumn("_stop", F.lit(True)), "word", "left")
+    stays = F.col("_stop").isNull() & F.col("word").isNotNull() & ~F.col("word").contains("http")
+    return marked.groupBy(*keep).agg(
         F.transform(
-            F.array_sort(F.filter(F.collect_list(F.struct("pos", "word")), lambda s: s["word"].isNotNull())),
+            F.array_sort(F.collect_list(F.when(stays, F.struct("pos", "word")))),
             lambda s: s["word"],
         ).alias("tokens")
     )

@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["partition", "offset"]
-# Candidates for replay up to this many rows are broadcast to prune the stored keys.
-MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
 class DeliveryLedger:
@@ -40,9 +38,18 @@ class DeliveryLedger:
             return None
         return df.where(F.col("batch") < batch_id).drop("batch")
 
+    @staticmethod
+    def _first_copies(batch: DataFrame) -> DataFrame:
+        """One row per record; with ``row_order``, the copy that comes first in the topic."""
+        if "row_order" not in batch.columns:
+            return batch.dropDuplicates(KEY)
+        rest = [c for c in batch.columns if c not in KEY]
+        first = batch.groupBy(*KEY).agg(F.min_by(F.struct(*rest), "row_order").alias("first"))
+        return first.select(*(F.col(c) if c in KEY else F.col(f"first.{c}").alias(c) for c in batch.columns))
+
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of ``batch`` that no earlier batch delivered, each once."""
-        distinct = batch.dropDuplicates(KEY)
+        distinct = self._first_copies(batch)
         maxima = self._read("maxima", batch_id)
         if maxima is None:
             return distinct
@@ -51,9 +58,6 @@ class DeliveryLedger:
         fresh = marked.where(F.col("_highest").isNull() | (F.col("offset") > F.col("_highest"))).drop("_highest")
         candidates = marked.where(F.col("offset") <= F.col("_highest")).drop("_highest")
         keys = self._read("keys", batch_id)
-        candidate_keys = candidates.select(*KEY)
-        if candidate_keys.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES:
-            keys = keys.join(F.broadcast(candidate_keys), KEY, "left_semi")
         unseen = candidates.join(keys, KEY, "left_anti")
         return fresh.unionByName(unseen)
 
