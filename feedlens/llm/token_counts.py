@@ -30,7 +30,7 @@ _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 class TokenCounter:
     """Counts the tokens of texts; ``memory`` is the number of distinct pieces remembered."""
 
-    def __init__(self, path: str, chunk_chars: int = 65_536, overlap_chars: int = 512, memory: int = 1_000_000):
+    def __init__(self, path: str, chunk_chars: int = 65_536, overlap_chars: int = 512, memory: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
