@@ -32,7 +32,7 @@ _RUN = re.compile(r" *[^ \n]+| +|\n+")
 class PieceCoder:
     """Encodes and decodes with the pieces of a ``.model`` file that has byte pieces."""
 
-    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2, memory: int = 300_000):
+    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2, memory: int = 600_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)

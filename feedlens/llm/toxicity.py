@@ -90,29 +90,30 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                      names=["bucket", "others", "toxic"])
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, float]:
+def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated gradient steps on dense features."""
-    x = np.c_[x, np.ones(len(x), x.dtype)]
+    x = np.c_[x, np.ones(len(x), x.dtype)]  # single precision throughout: the matrix is read twice a step
+    y = y.astype(x.dtype)
     gram = x.T @ x
-    v = np.ones(len(gram))
+    v = np.ones(len(gram), x.dtype)
     for _ in range(30):
         v = gram @ v
         v /= np.linalg.norm(v)
     size = float(v @ gram @ v) * 1.05 / 4 / len(x) + ridge
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(x.shape[1], x.dtype)
     ahead, momentum = weights, 1.0
     for _ in range(steps):
         error = 1.0 / (1.0 + np.exp(-np.clip(x @ ahead, -500, 500))) - y
-        slope = x.T @ error / len(x) + ridge * np.r_[ahead[:-1], 0.0]
-        stepped = ahead - slope / size
+        slope = x.T @ error / len(x) + ridge * np.r_[ahead[:-1], np.zeros(1, x.dtype)]
+        stepped = (ahead - slope / size).astype(x.dtype)
         after = (1 + np.sqrt(1 + 4 * momentum * momentum)) / 2
-        ahead = stepped + (momentum - 1) / after * (stepped - weights)
+        ahead = (stepped + (momentum - 1) / after * (stepped - weights)).astype(x.dtype)
         weights, momentum = stepped, after
     return weights[:-1], float(weights[-1])
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_labelled: int = 50_000, features: int = 512) -> ToxicityModel:
+                 label_col: str = "toxic", max_labelled: int = 20_000, features: int = 512) -> ToxicityModel:
     """Learn from the texts that ``labels`` marks with 0 or 1.
 
     Labels that are null, other than 0 or 1, or without a text row are left out; an id
