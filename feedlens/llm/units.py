@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one vectorised step works on.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Low bits that hold a position while the smallest hash of a window is searched.
 POSITION_BITS = 24
 
