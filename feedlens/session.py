@@ -75,6 +75,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 _SHIPPED_CONF = "feedlens.pyfile"
+#: Bytes of rows that a Python worker gets at a time; each worker holds a few times as much.
+_BATCH_CONF, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,9 +84,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (``mapInPandas``) call this once per session. The
     package is zipped beside the driver program, and Spark serves it to the executors.
+    Unless the application sets the size of Arrow batches, they are kept small here, as the
+    memory of idle workers adds to that of the JVM.
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
+    if not spark.sparkContext.getConf().contains(_BATCH_CONF):
+        spark.conf.set(_BATCH_CONF, _BATCH_BYTES)
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
