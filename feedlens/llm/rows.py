@@ -32,5 +32,7 @@ def append_columns(df: DataFrame, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, *function(batch)], names=names)
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, *fields]))
