@@ -229,3 +229,34 @@ class RegistryStore:
         if row is None:
             return empty_registry(self.spark)
         return self.read(int(row["version"]))
+
+
+class ScoreTable:
+    """Arrival-time TF-IDF rows on shared storage, extended by each batch of new items.
+
+    ``scores/version=V`` holds the rows of the V-th append and the registry of the same
+    version all items up to it. The registry is written last, so an append that was cut
+    short is not counted, and its rows are overwritten by the next one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.scores = os.path.join(folder, "scores")
+        self.registry = RegistryStore(spark, os.path.join(folder, "registry"))
+
+    def version(self) -> int:
+        """Number of finished appends."""
+        return max(self.registry.versions(), default=0)
+
+    def append(self, new_tokens: DataFrame) -> DataFrame:
+        """Score items that arrived after all stored ones; returns their rows."""
+        version = self.version() + 1
+        scores, registry = extend_scores(new_tokens, self.registry.latest_before(version))
+        path = os.path.join(self.scores, f"version={version}")
+        scores.select("seq", "partition", "offset", "term", "tfidf").write.mode("overwrite").parquet(path)
+        self.registry.write(registry, version)
+        return self.spark.read.parquet(path)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished appends."""
+        return self.spark.read.parquet(self.scores).where(F.col("version") <= self.version()).drop("version")

@@ -11,14 +11,14 @@ from feedlens.sources.stopwords import load_stopwords, stopword_list
 KEY = ["partition", "offset"]
 
 
-def item_tokens(items: DataFrame, stopwords: DataFrame, min_length: int = 4,
+def item_tokens(items: DataFrame, stopwords: DataFrame | list[str], min_length: int = 4,
                 keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Each item's cleaned tokens, in order with repeats (possibly empty).
 
     A stop-word list of bounded size is inlined as a hash set inside the expression; a
     larger one is applied with an anti join on exploded tokens, then regrouped.
     """
-    words = stopword_list(stopwords)
+    words = stopwords if isinstance(stopwords, list) else stopword_list(stopwords)
     if words is not None:
         return item_tokens_from_list(items, words, min_length, keep)
     text = item_text(F.col("description"), F.col("title"), absent="")

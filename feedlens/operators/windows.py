@@ -43,6 +43,18 @@ def windowed_title_counts(titles: DataFrame, size: str = WINDOW) -> DataFrame:
     )
 
 
+def headline_trends(hourly: DataFrame) -> DataFrame:
+    """Hourly title counts beside those of the hour before: is a headline rising or fading?"""
+    by_hour = Window.partitionBy("title").orderBy("window_start")
+    follows = F.lag("window_end").over(by_hour) == F.col("window_start")
+    previous = F.when(follows, F.lag("count").over(by_hour)).otherwise(0)
+    return (
+        hourly.where("title IS NOT NULL")
+        .select(F.col("window_start").alias("hour_start"), "title", "count", previous.alias("previous"))
+        .withColumn("change", F.col("count") - F.col("previous"))
+    )
+
+
 def distinct_titles(titles: DataFrame) -> DataFrame:
     """Every distinct non-null title once, compared exactly."""
     return titles.where(F.col("title").isNotNull()).select("title").distinct()

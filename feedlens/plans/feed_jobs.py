@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import feeds
+from feedlens.operators import feeds, insights
 from feedlens.plans.topic_jobs import written
 from feedlens.session import run_folder
 from feedlens.sources import archive, catalog
@@ -83,50 +84,60 @@ def feed_item_topics(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.topics_per_day(found, read_table(spark, folder, "feed_catalog"))
 
 
-def merge_feed_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert sightings of every fetched item into a per-feed item store.
-
-    The store keeps a log of the fetches it has absorbed, so running the upsert again
-    over the same fetches changes nothing.
-    """
+def headline_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Who had each shared headline first, and how long other publishers took."""
     fetches = _fetches(spark, folder)
-    store_root = run_folder(spark, "item-store")
-    store = ItemStore(spark, store_root)
-    store.upsert(fetches)
-    return store.upsert(fetches)
+    found = feeds.items(fetches, _parsed(fetches), FETCH_KEY, extra=("entry_no", "fetched_at"))
+    return insights.headline_spread(found, read_table(spark, folder, "feed_catalog"))
+
+
+def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The next conditional request of every catalog URL."""
+    return insights.refetch_requests(read_table(spark, folder, "feed_catalog"), read_table(spark, folder, "polls"))
+
+
+def merge_feed_items(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Upsert sightings of every fetched item into the item store under ``root`` (default: a new one)."""
+    return ItemStore(spark, root or run_folder(spark, "item-store")).upsert(_fetches(spark, folder))
 
 
 class ItemStore:
-    """Distinct items per catalog entry with first and last sighting, versioned on disk.
+    """Distinct items per catalog entry with first and last sighting, kept on shared storage.
 
-    ``items/version=V`` holds the store after the V-th upsert and ``fetches/version=V``
-    the fetch ids absorbed so far; an upsert skips fetches already absorbed.
+    Each upsert adds the sightings of fetches it has not seen (``items/version=V``) and then
+    their ids (``fetches/version=V``), which marks the version complete. Reading merges the
+    versions, so an upsert never rewrites what is stored, and the same fetches add nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version = 0
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/version={version}"
+    def _seen(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.folder}/fetches")
+        except AnalysisException:
+            return self.spark.createDataFrame([], "fetch_id BIGINT, version INT")
+
+    def version(self) -> int:
+        """The newest complete version, 0 for a store without any."""
+        return self._seen().agg(F.max("version")).first()[0] or 0
+
+    def items(self) -> DataFrame:
+        """All items of the store."""
+        stored = self.spark.read.parquet(f"{self.folder}/items").where(F.col("version") <= self.version())
+        return feeds.merged_sightings(stored)
 
     def upsert(self, fetches: DataFrame) -> DataFrame:
-        if self.version == 0:
-            store = None
-            seen = self.spark.createDataFrame([], "fetch_id BIGINT")
-        else:
-            store = self.spark.read.parquet(self._path("items", self.version))
-            seen = self.spark.read.parquet(self._path("fetches", self.version))
-        fresh = fetches.join(seen, "fetch_id", "left_anti")
+        """Absorb the fetches that are new to the store and return its items."""
+        version = self.version() + 1
+        fresh = fetches.join(self._seen(), "fetch_id", "left_anti")
         found = feeds.items(fresh, feeds.parse_bodies(fresh), FETCH_KEY, extra=("entry_no", "fetched_at"))
-        new = feeds.sightings(found)
-        merged = new if store is None else feeds.merge_sightings(store, new)
-        nxt = self.version + 1
-        merged.write.mode("overwrite").parquet(self._path("items", nxt))
-        seen.unionByName(fresh.select("fetch_id")).write.mode("overwrite").parquet(self._path("fetches", nxt))
-        self.version = nxt
-        return self.spark.read.parquet(self._path("items", nxt))
+        feeds.sightings(found).write.mode("overwrite").parquet(f"{self.folder}/items/version={version}")
+        # The ids are read before their own folder is written to: they come from ``fetches``.
+        ids = fresh.select("fetch_id").checkpoint()
+        ids.write.mode("overwrite").parquet(f"{self.folder}/fetches/version={version}")
+        return self.items()
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,11 +53,11 @@ def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return with_row_order(read_topic_files(spark, folder, "messages.parquet", max_files_per_trigger))
 
 
-def _stopwords(spark: SparkSession, folder: str) -> list[str]:
-    words = stopword_list(read_table(spark, folder, "stopwords"))
-    if words is None:
-        raise ValueError("stop-word list too large to inline in a streaming job")
-    return words
+def _stopwords(spark: SparkSession, folder: str) -> list[str] | DataFrame:
+    """The stop words, as a list where they are few enough to be read only once."""
+    table = read_table(spark, folder, "stopwords")
+    words = stopword_list(table)
+    return table if words is None else words
 
 
 def _drain(query) -> None:
@@ -106,38 +106,36 @@ def stream_keyword_matches(spark: SparkSession, folder: str, keyword: str = DEFA
 
 
 def stream_window_word_counts(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Word counts of all closed windows; runs every 5 seconds until the backlog is done."""
     run = run or StreamRun.new(spark, "window-word-counts")
-    stream = read_topic_files(spark, folder, "messages.parquet")
-    _drain(jobs.window_word_counts(stream, run.out, run.checkpoint, DRAIN))
-    return spark.read.parquet(run.out)
-
-
-def stream_window_word_counts_from(spark: SparkSession, topic_folder: str, run: StreamRun | None = None,
-                                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Window word counts over a topic folder replayed ``max_files_per_trigger`` files
-    per micro-batch, so the watermark advances between batches."""
-    run = run or StreamRun.new(spark, "window-word-counts")
-    stream = read_topic_files(spark, topic_folder, "*.parquet", max_files_per_trigger)
-    _drain(jobs.window_word_counts(stream, run.out, run.checkpoint, DRAIN))
-    return spark.read.parquet(run.out)
+    query = jobs.window_word_counts(topic_stream(spark, folder), run.out, run.checkpoint)
+    query.processAllAvailable()
+    query.stop()
+    return jobs.closed_windows(spark, run.out)
 
 
 def stream_window_title_counts(spark: SparkSession, folder: str, table_name: str = "live_titles",
                                run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "window-title-counts")
     stream = read_topic_files(spark, folder, "messages.parquet")
-    _drain(jobs.window_title_counts(stream, table_name, run.checkpoint, DRAIN))
+    _drain(jobs.window_title_counts(stream, table_name, run.out, run.checkpoint, DRAIN))
     return spark.sql(f"SELECT window_start, window_end, title, `count` FROM {table_name}")
 
 
+def live_headline_trends(spark: SparkSession, folder: str, table_name: str = "headline_trends",
+                         run: StreamRun | None = None) -> DataFrame:
+    """Hourly headline counts and their change, as a live table."""
+    run = run or StreamRun.new(spark, "headline-trends")
+    stream = read_topic_files(spark, folder, "messages.parquet")
+    _drain(jobs.window_title_counts(stream, table_name, run.out, run.checkpoint, DRAIN, "1 hour", windows.headline_trends))
+    return spark.sql(f"SELECT hour_start, title, `count`, previous, change FROM {table_name}")
+
+
 def live_title_tfidf(spark: SparkSession, folder: str, table_name: str = "live_titles_tfidf") -> DataFrame:
-    """Pin a snapshot of the live headline table, fit bucket IDF once and apply it."""
-    run = StreamRun.new(spark, "live-title-tfidf")
-    live = stream_window_title_counts(spark, folder, table_name, run)
-    snapshot = os.path.join(run.root, "snapshot")
-    live.write.mode("overwrite").parquet(snapshot)
-    pinned = spark.read.parquet(snapshot)
-    titles = windows.distinct_titles(pinned)
+    """Fit bucket IDF once on one version of the live headline table and apply it to that version."""
+    # The table's versions are separate folders, so this one stays as it is.
+    pinned = stream_window_title_counts(spark, folder, table_name)
+    titles = features.stored_titles(windows.distinct_titles(pinned))
     tf, model = features.fit_on_titles(titles)
     weighted = model.transform(tf)
     return weighted.join(features.title_tokens(titles), "title").select("title", "words", "bucket", "weight")
@@ -170,16 +168,6 @@ def stream_items_to_table(spark: SparkSession, folder: str, run: StreamRun | Non
     return jobs.read_batches(spark, run.out, "items")
 
 
-def limit_intake(spark: SparkSession, topic_folder: str, run: StreamRun | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Deliveries per micro-batch for a topic folder read ``max_files_per_trigger`` files
-    at a time; with Kafka, ``maxOffsetsPerTrigger`` caps the records directly."""
-    run = run or StreamRun.new(spark, "limit-intake")
-    stream = read_topic_files(spark, topic_folder, "*.parquet", max_files_per_trigger)
-    _drain(jobs.record_batches(stream, run.out, run.checkpoint, DRAIN))
-    return jobs.read_batches(spark, run.out, "deliveries")
-
-
 def stream_archive_lines(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "archive-lines")
     schema = "line_no BIGINT, line STRING"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import item_text, normalize_text, strip_tags
-from feedlens.operators import features, records, tfidf, tokens, windows
+from feedlens.operators import features, insights, records, tfidf, tokens, windows
 from feedlens.sources.stopwords import load_stopwords
 from feedlens.sources.tables import read_table
 from feedlens.session import run_folder
@@ -202,24 +202,18 @@ def score_against_registry(spark: SparkSession, folder: str, cutoff: dt.datetime
     return tfidf.score_against_registry(after, tfidf.build_registry(before))
 
 
-def append_running_tfidf(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Continue a stored score table and registry with the items at or after ``cutoff``.
+def append_running_tfidf(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                         root: str | None = None) -> DataFrame:
+    """Add the items at or after ``cutoff`` to the score table stored under ``root``.
 
-    The history (items before the cut-off) is scored and its registry stored first, as
-    an earlier run would have left them; the new items are then scored from the stored
-    registry alone and a new registry version is written.
+    A table that holds nothing yet first takes the items before the cut-off. The new items
+    are scored from the stored item count and registry; stored rows are not read again.
     """
     toks = topic_tokens(spark, folder)
-    store = tfidf.RegistryStore(spark, run_folder(spark, "registry"))
-    history = toks.where(F.col("timestamp") < F.lit(cutoff))
-    written(tfidf.running_tfidf(history), "running-tfidf-history")
-    store.write(tfidf.build_registry(history), 0)
-    base = store.latest_before(1)
-    new_items = toks.where(F.col("timestamp") >= F.lit(cutoff))
-    scores, registry = tfidf.extend_scores(new_items, base)
-    out = written(scores.select("seq", "partition", "offset", "term", "tfidf"), "running-tfidf-appended")
-    store.write(registry, 1)
-    return out
+    root = root or run_folder(spark, "running-tfidf")
+    if not tfidf.ScoreTable(spark, root).version():
+        tfidf.ScoreTable(spark, root).append(toks.where(F.col("timestamp") < F.lit(cutoff)))
+    return tfidf.ScoreTable(spark, root).append(toks.where(F.col("timestamp") >= F.lit(cutoff)))
 
 
 # --- windows and hours -----------------------------------------------------------------
@@ -303,3 +297,29 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     from feedlens.sources.tables import with_row_order
 
     return late(first_arrivals(with_row_order(read_table(spark, folder, "messages"))))
+
+
+# --- questions about items and producers --------------------------------------------------
+
+def category_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 terms most typical of each category."""
+    items = topic_items(spark, folder)
+    return insights.category_terms(tokens.item_tokens(
+        items, read_table(spark, folder, "stopwords"), keep=("partition", "offset", "categories")))
+
+
+def search_items(spark: SparkSession, folder: str, words: tuple[str, ...] = ("storm", "flood"), k: int = 20) -> DataFrame:
+    """The ``k`` items that match the search words best."""
+    items = topic_items(spark, folder)
+    return insights.search_items(tokens.item_tokens(
+        items, read_table(spark, folder, "stopwords"), keep=("partition", "offset", "title")), list(words), k)
+
+
+def item_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """How old each item was when it was sent."""
+    return insights.item_ages(topic_items(spark, folder))
+
+
+def producer_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Late, malformed and unescaped records per producer."""
+    return insights.producer_quality(topic_records(spark, folder), read_table(spark, folder, "deliveries"))

@@ -288,6 +288,66 @@ ARCHIVE_LINES = r"""
 SELECT line_no, line FROM archive_lines
 """
 
+CATEGORY_TERMS = r"""
+WITH it AS (
+  SELECT t."partition", t."offset", list_distinct(t.tokens) AS terms,
+         list_distinct(list_filter(coalesce(i.categories, []), lambda c: c <> '')) AS cats
+  FROM tok t JOIN items i USING ("partition", "offset")
+),
+r AS (SELECT term, count(*) AS r FROM (SELECT unnest(terms) AS term FROM it) GROUP BY term),
+s AS (SELECT category, count(*) AS s FROM (SELECT unnest(cats) AS category FROM it) GROUP BY category),
+a AS (SELECT category, term, count(*) AS a
+      FROM (SELECT category, unnest(terms) AS term FROM (SELECT unnest(cats) AS category, terms FROM it)) GROUP BY category, term),
+scored AS (
+  SELECT category, term, a AS items, n * pow(CAST(a * n - r * s AS DOUBLE), 2.0)
+         / (CAST(r AS DOUBLE) * s * (n - r) * (n - s)) AS chi2
+  FROM a JOIN r USING (term) JOIN s USING (category), (SELECT count(*) AS n FROM it) WHERE a * n > r * s
+)
+SELECT category, term, items, chi2, row_number() OVER (PARTITION BY category ORDER BY chi2 DESC, term) AS rank
+FROM scored QUALIFY rank <= 20
+"""
+
+SEARCH_ITEMS = r"""
+WITH w AS (SELECT word, (SELECT count(*) FROM tok) AS n, (SELECT count(*) FROM tok WHERE list_contains(tokens, word)) AS df
+           FROM (VALUES ('storm'), ('flood')) v(word)),
+hits AS (SELECT "partition", "offset", sum(len(list_filter(tokens, lambda t: t = word)) / len(tokens) * log10(n / df)) AS score
+         FROM tok, w WHERE list_contains(tokens, word) GROUP BY "partition", "offset")
+SELECT row_number() OVER (ORDER BY score DESC, h."partition", h."offset") AS rank, h."partition", h."offset", i.title, score
+FROM hits h JOIN items i USING ("partition", "offset") QUALIFY rank <= 20
+"""
+
+PRODUCER_QUALITY = r"""
+WITH d AS (
+  SELECT v.producer, date_diff('microsecond', p.ts, timezone('UTC', v.appended_at)) AS delay, NOT is_item AS rejected,
+         regexp_matches(hex(value), '^(..)*[89A-F].') AS raw,
+         regexp_matches(hex(value), '^(..)*5C75(3[0-9]|[46][1-6]){4}') AS escaped
+  FROM parsed p LEFT JOIN deliveries v USING ("partition", "offset")
+)
+SELECT producer, count(*) AS records, count(*) FILTER (WHERE delay > 5000000) AS late_records,
+       quantile_disc(delay, 0.99) AS p99_delay_us, count(*) FILTER (WHERE rejected) AS rejected_records,
+       count(*) FILTER (WHERE raw) AS raw_records, count(*) FILTER (WHERE escaped) AS escaped_records
+FROM d GROUP BY producer
+"""
+
+REFETCH_REQUESTS = r"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY polled_at, poll_id) AS n FROM polls
+           WHERE http_status = 200 AND body IS NOT NULL),
+last AS (SELECT * FROM r QUALIFY n = max(n) OVER (PARTITION BY url)),
+since AS (SELECT r.url, min(r.polled_at) AS at FROM r JOIN last l USING (url)
+          WHERE r.n > coalesce((SELECT max(o.n) FROM r o WHERE o.url = r.url AND o.body <> l.body), 0) GROUP BY r.url)
+SELECT c.url, list_filter(l.headers, lambda h: lower(h.name) = 'etag' AND h.value IS NOT NULL)[1].value AS if_none_match,
+       list_filter(l.headers, lambda h: lower(h.name) = 'last-modified' AND h.value IS NOT NULL)[1].value AS if_modified_since,
+       timezone('UTC', s.at) AS unchanged_since
+FROM (SELECT DISTINCT url FROM feed_catalog WHERE url IS NOT NULL) c LEFT JOIN last l USING (url) LEFT JOIN since s USING (url)
+"""
+
+HEADLINE_TRENDS = r"""
+WITH h AS (SELECT date_trunc('hour', ts) AS hour_start, title, count(*) AS count FROM items WHERE title IS NOT NULL GROUP BY ALL)
+SELECT h.hour_start, h.title, h.count, coalesce(p.count, 0) AS previous, h.count - coalesce(p.count, 0) AS change
+FROM h LEFT JOIN h p ON p.title = h.title AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
+"""
+
+
 def full_sql(body: str) -> str:
     """A reference query with the shared CTEs in front (unused CTEs cost nothing)."""
     body = body.strip()

@@ -5,8 +5,7 @@ a checkpoint folder of its own, and returns the started ``StreamingQuery``. Outp
 exactly once across stops and restarts: ``foreachBatch`` writes ``batch=<id>`` folders
 with overwrite, so a retried batch replaces its own rows instead of adding them, and a
 delivery ledger (``feedlens.streaming.ledger``) passes each record to one batch only,
-however late a replay of it arrives. The windowed aggregations use Spark's own state
-with watermarks instead. ``trigger`` defaults to running every few seconds; pass
+however late a replay of it arrives. ``trigger`` defaults to running every few seconds; pass
 ``{"availableNow": True}`` to drain a backlog and stop.
 """
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators import records, tfidf, tokens, windows
-from feedlens.functions.text import raw_words
+from feedlens.operators.lateness import watermark_met
 from feedlens.sources.archive import checked_line
 from feedlens.streaming.ledger import DeliveryLedger
 
@@ -89,13 +88,13 @@ def topic_records(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(stream, handle, out, checkpoint, trigger)
 
 
-def item_tokens(stream: DataFrame, stopwords: list[str], out: str, checkpoint: str,
+def item_tokens(stream: DataFrame, stopwords: list[str] | DataFrame, out: str, checkpoint: str,
                 trigger: dict | None = None, explode: bool = False) -> StreamingQuery:
     """Cleaned tokens of every item (``tokens`` table, or one row per token with
     ``explode``); rejected records go to the ``quarantine`` table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
+        toks = tokens.item_tokens(records.decode_items(batch), stopwords)
         if explode:
             toks = tokens.explode_tokens(toks)
         write_batch(toks, out, "words" if explode else "tokens", batch_id)
@@ -104,7 +103,7 @@ def item_tokens(stream: DataFrame, stopwords: list[str], out: str, checkpoint: s
     return _start(stream, handle, out, checkpoint, trigger)
 
 
-def keyword_routes(stream: DataFrame, stopwords: list[str], keyword: str, out: str, checkpoint: str,
+def keyword_routes(stream: DataFrame, stopwords: list[str] | DataFrame, keyword: str, out: str, checkpoint: str,
                    trigger: dict | None = None, merged: bool = False) -> StreamingQuery:
     """Items with tokens and ``matched``, written apart by ``matched`` (``routes`` table).
 
@@ -113,7 +112,7 @@ def keyword_routes(stream: DataFrame, stopwords: list[str], keyword: str, out: s
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
+        toks = tokens.item_tokens(records.decode_items(batch), stopwords)
         routed = tokens.route_by_keyword(toks, keyword)
         if merged:
             routed = tokens.merge_routes(routed.where("matched"), routed.where("NOT matched"))
@@ -124,53 +123,76 @@ def keyword_routes(stream: DataFrame, stopwords: list[str], keyword: str, out: s
 
 
 def window_word_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                       size: str = windows.WINDOW, delay: str = windows.WINDOW) -> StreamingQuery:
-    """Raw description words per window, each window emitted once after the watermark
-    (latest event time minus ``delay``) passes its end. Rows for closed windows are
-    dropped; a late row still counts while its window is open."""
-    # Replays share partition, offset and window; keyed on the window, the dedup state is
-    # evicted and late rows dropped by window end, the same rule as the aggregation.
-    windowed = stream.withWatermark("timestamp", delay).withColumn("w", F.window("timestamp", size))
-    deduped = windowed.dropDuplicates(["partition", "offset", "w"])
-    desc = records.item_descriptions(deduped, keep=("w",))
-    words = desc.where(F.col("description").isNotNull()).select(
-        "w", F.explode(raw_words(F.col("description"))).alias("word")
-    )
-    counts = words.groupBy("w", "word").count().select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-    )
-    query = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start(out)
+                       size: str = windows.WINDOW, delay_seconds: int = 5) -> StreamingQuery:
+    """Raw description words per window, each window emitted once.
+
+    ``stream`` has ``row_order``. A record is late, and dropped, when its window had ended
+    ``delay_seconds`` before the latest time of any record ahead of it in the topic, so the
+    result does not depend on how records fall into batches. Each batch adds the open
+    windows of the one before it and writes all of them to ``counts`` with ``closed``;
+    closed windows never change again (see ``closed_windows``).
+    """
+    spark, delay = stream.sparkSession, delay_seconds * 1_000_000
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        met, carried = F.col("watermark"), None
+        if batch_id:
+            before = spark.read.parquet(batch_path(out, "latest", batch_id - 1)).first()["latest"]
+            carried = spark.read.parquet(batch_path(out, "counts", batch_id - 1)).where("NOT closed").drop("closed")
+            if before is not None:
+                latest = max(before, latest or before)
+                met = F.greatest(met, F.timestamp_micros(F.lit(before - delay)))
+        late = F.coalesce(F.window("timestamp", size).end <= met, F.lit(False))
+        on_time = watermark_met(batch, delay_seconds).withColumn("late", late).where("NOT late")
+        counts = windows.windowed_word_counts(records.item_descriptions(on_time))
+        if carried is not None:
+            counts = counts.unionByName(carried).groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+        closed = F.unix_micros("window_end") <= F.lit(latest).cast("long") - delay
+        write_batch(counts.withColumn("closed", F.coalesce(closed, F.lit(False))), out, "counts", batch_id)
+        write_batch(spark.createDataFrame([(latest,)], "latest BIGINT").coalesce(1), out, "latest", batch_id)
+
+    return _start(stream, handle, out, checkpoint, trigger)
 
-def window_title_counts(stream: DataFrame, table_name: str, checkpoint: str, trigger: dict | None = None,
-                        size: str = windows.WINDOW) -> StreamingQuery:
-    """Identical titles per window, the whole result re-emitted each batch into an
-    in-memory table ``table_name`` that SQL can query (complete mode)."""
-    titles = records.item_titles(stream.dropDuplicates(["partition", "offset"]))
-    counts = windows.windowed_title_counts(titles, size)
-    query = (
-        counts.writeStream.outputMode("complete").format("memory").queryName(table_name)
-        .option("checkpointLocation", checkpoint)
-    )
-    return query.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
+def closed_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The windows that ``window_word_counts`` has emitted so far."""
+    return read_batches(spark, out, "counts").where("closed").drop("closed")
 
-def window_title_snapshots(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                           size: str = windows.WINDOW) -> StreamingQuery:
-    """The same live table kept as Parquet: each batch overwrites ``snapshot=<id>`` with
-    the complete result, for results too large for driver memory."""
+
+def window_title_counts(stream: DataFrame, table_name: str, out: str, checkpoint: str, trigger: dict | None = None,
+                        size: str = windows.WINDOW,
+                        view: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> StreamingQuery:
+    """Identical titles per window, kept whole as a live table that SQL can query.
+
+    Each batch writes the complete result to a folder of its own, and only then points the
+    views ``table_name`` and ``global_temp.table_name`` (for other sessions) at ``view`` of
+    it, so a reader sees one finished version. ``live_table`` finds it after a restart.
+    """
+    spark = stream.sparkSession
     titles = records.item_titles(stream.dropDuplicates(["partition", "offset"]))
     counts = windows.windowed_title_counts(titles, size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"snapshot={batch_id}"))
+        write_batch(batch, out, "titles", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], "finished BIGINT").coalesce(1), out, "finished", batch_id)
+        live_table(spark, out, table_name, view)
 
     query = counts.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(query, trigger).start()
 
 
-def running_tfidf(stream: DataFrame, stopwords: list[str], out: str, state: str, checkpoint: str,
+def live_table(spark: SparkSession, out: str, table_name: str,
+               view: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
+    """The newest finished version of a live title table, registered under its name."""
+    newest = spark.read.parquet(os.path.join(out, "finished")).agg(F.max("finished")).first()[0]
+    table = view(spark.read.parquet(batch_path(out, "titles", newest)))
+    table.createOrReplaceTempView(table_name)
+    table.createOrReplaceGlobalTempView(table_name)
+    return table
+
+
+def running_tfidf(stream: DataFrame, stopwords: list[str] | DataFrame, out: str, state: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Arrival-time TF-IDF carried across batches by a versioned registry.
 
@@ -185,7 +207,7 @@ def running_tfidf(stream: DataFrame, stopwords: list[str], out: str, state: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = store.latest_before(batch_id)
         items = records.decode_items(batch, keep=("partition", "offset", "timestamp", "row_order"))
-        toks = tokens.item_tokens_from_list(items, stopwords, keep=("partition", "offset", "timestamp", "row_order"))
+        toks = tokens.item_tokens(items, stopwords, keep=("partition", "offset", "timestamp", "row_order"))
         scores, registry = tfidf.extend_scores(toks, base, order_by=("row_order",))
         write_batch(scores.select("seq", "partition", "offset", "term", "tfidf"), out, "scores", batch_id)
         write_batch(records.quarantine(batch), out, "quarantine", batch_id)
@@ -194,14 +216,14 @@ def running_tfidf(stream: DataFrame, stopwords: list[str], out: str, state: str,
     return _start(stream, handle, out, checkpoint, trigger)
 
 
-def corpus_registry(stream: DataFrame, stopwords: list[str], state: str, checkpoint: str,
+def corpus_registry(stream: DataFrame, stopwords: list[str] | DataFrame, state: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Upsert the term registry once per batch; every version stays readable."""
     store = tfidf.RegistryStore(stream.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         base = store.latest_before(batch_id)
-        toks = tokens.item_tokens_from_list(records.decode_items(batch), stopwords)
+        toks = tokens.item_tokens(records.decode_items(batch), stopwords)
         store.write(tfidf.merge_registries(base, tfidf.build_registry(toks)), batch_id)
 
     return _start(stream, handle, state, checkpoint, trigger)
@@ -216,15 +238,6 @@ def items_to_table(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(stream, handle, out, checkpoint, trigger)
 
 
-def record_batches(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Which micro-batch delivered each record: ``partition, offset, batch_id``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("partition", "offset", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                    out, "deliveries", batch_id)
-
-    return _start(stream, handle, out, checkpoint, trigger)
-
-
 def archive_lines(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Archive lines unchanged; a line over the size limit fails the stream."""
     checked = stream.select("line_no", checked_line(F.col("line")).alias("line"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("messages", "stopwords", "feed_catalog", "fetches", "archive_lines")
+TABLES = ("messages", "stopwords", "feed_catalog", "fetches", "archive_lines", "deliveries", "polls")
 
 
 def _norm(value):

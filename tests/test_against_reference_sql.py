@@ -56,6 +56,11 @@ CASES = [
     ("stream_corpus_registry", stream_jobs.stream_corpus_registry, sql.CORPUS_REGISTRY),
     ("topic_records", stream_jobs.topic_records, sql.TOPIC_RECORDS),
     ("stream_archive_lines", stream_jobs.stream_archive_lines, sql.ARCHIVE_LINES),
+    ("category_terms", topic_jobs.category_terms, sql.CATEGORY_TERMS),
+    ("search_items", topic_jobs.search_items, sql.SEARCH_ITEMS),
+    ("producer_quality", topic_jobs.producer_quality, sql.PRODUCER_QUALITY),
+    ("refetch_requests", feed_jobs.refetch_requests, sql.REFETCH_REQUESTS),
+    ("live_headline_trends", stream_jobs.live_headline_trends, sql.HEADLINE_TRENDS),
 ]
 
 
@@ -65,7 +70,8 @@ def test_job_matches_reference_sql(spark, sf001, name, job, body):
 
 
 ODD_CASES = {"decode_messages", "message_fields", "clean_tokens", "running_tfidf", "windowed_title_counts",
-             "top_words_per_window", "message_totals", "title_tokens", "resent_payloads", "vocabulary_growth"}
+             "top_words_per_window", "message_totals", "title_tokens", "resent_payloads", "vocabulary_growth",
+             "search_items", "producer_quality", "refetch_requests", "live_headline_trends"}
 
 
 @pytest.mark.parametrize("name,job,body", [c for c in CASES if c[0] in ODD_CASES],

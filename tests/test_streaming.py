@@ -11,7 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import model
 from feedlens.operators import tfidf, tokens
+from feedlens.plans import stream_jobs, topic_jobs
 from feedlens.plans.stream_jobs import StreamRun
 from feedlens.sources.tables import with_row_order
 from feedlens.sources.topic import read_topic_files
@@ -61,21 +63,36 @@ def test_window_word_counts_drop_rows_of_closed_windows(spark):
             offset += 1
         _write(folder, i, recs)
     run = StreamRun(tempfile.mkdtemp(prefix="run-"))
-    query = jobs.window_word_counts(read_topic_files(spark, folder, "*.parquet", 1), run.out, run.checkpoint, DRAIN)
+    query = jobs.window_word_counts(_stream(spark, folder), run.out, run.checkpoint, DRAIN)
     query.awaitTermination()
     got = {(int((r.window_start.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()), r.word, r["count"])
-           for r in spark.read.parquet(run.out).collect()}
+           for r in jobs.closed_windows(spark, run.out).collect()}
     assert got == {(0, "a", 2), (5, "b", 1), (15, "d", 1), (20, "c", 2)}
 
     live = StreamRun(tempfile.mkdtemp(prefix="run-"))
     query = jobs.window_title_counts(read_topic_files(spark, folder, "*.parquet", 1), "fixture_titles",
-                                     live.checkpoint, DRAIN)
+                                     live.out, live.checkpoint, DRAIN)
     query.awaitTermination()
     titles = {(int((r.window_start.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()), r.title, r["count"])
               for r in spark.sql("SELECT * FROM fixture_titles").collect()}
     assert titles == {(0, "a", 3), (5, "b", 1), (15, "d", 1), (20, "c", 2), (40, "e", 1)}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_window_word_counts_equal_a_record_by_record_watermark(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    run = StreamRun("file://" + tempfile.mkdtemp(prefix="run-"))
+    got = {(r.window_start, r.word): r["count"] for r in stream_jobs.stream_window_word_counts(spark, folder, run).collect()}
+    assert got == model.streamed_word_counts(folder)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_late_records_equal_a_record_by_record_watermark(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    got = {(r["partition"], r["offset"], r.timestamp, r.watermark) for r in topic_jobs.late_records(spark, folder).collect()}
+    assert got == model.late_records(folder)
+
+
 def _topic_files():
     # Made-up items: a replayed record, a rejected payload and a token-less item.
     return [
