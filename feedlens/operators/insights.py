@@ -77,7 +77,9 @@ def published_at(date: Column) -> Column:
 
 def item_ages(items: DataFrame) -> DataFrame:
     """Each item's date as sent, as a timestamp, and its age in seconds when it was sent."""
-    dated = items.select("partition", "offset", "timestamp", "date", published_at(F.col("date")).alias("published_at"))
+    # Inside ``transform`` the date is taken from its payload once, not at each of its uses.
+    published = F.get(F.transform(F.array("date"), published_at), 0)
+    dated = items.select("partition", "offset", "timestamp", "date", published.alias("published_at"))
     age = (F.unix_micros("timestamp") - F.unix_micros("published_at")) / 1e6
     return dated.select("partition", "offset", "date", "published_at", age.alias("age_seconds"))
 
