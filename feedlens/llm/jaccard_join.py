@@ -26,6 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import components
+from feedlens.llm.rows import free_name
 from feedlens.llm.units import Sequence, Slice, byte_table, mix, slices, words
 from feedlens.session import run_folder, ship_package
 
@@ -62,9 +63,9 @@ def _signature(held: np.ndarray) -> int:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s for part in slices(batch.column(1)) for s in shingle_sets(part)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
                                           pa.array([_signature(s) if len(s) else None for s in sets], pa.int64())],
-                                         names=["id", "n", "set"])
+                                         names=["id", "text_hash", "n", "set"])
 
 
 def _short(name: np.ndarray) -> np.ndarray:
@@ -288,22 +289,29 @@ def _links(sets: DataFrame, store: str, percent: int) -> DataFrame:
     return first.union(opened)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """A row per row of ``docs``: its id, n_shingles and component_id.
-
-    Texts link when their distinct shingles overlap in at least ``percent`` of the union; the
-    component is the smallest id that links reach. Null, empty and blank texts have no
-    shingles and are components of their own. Repeated rows belong together.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with id, text_hash, n and set, and the group that each set with shingles is in."""
     spark = docs.sparkSession
     ship_package(spark)
     store = run_folder(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    texts.mapInArrow(_signatures, "id long, n long, set long").write.parquet(f"{store}/rows")
+    hashed = texts.select("*", F.xxhash64("text").alias("text_hash"))
+    hashed.mapInArrow(_signatures, "id long, text_hash long, n long, set long").write.parquet(f"{store}/rows")
     rows = spark.read.parquet(f"{store}/rows")
     links = _links(_candidate_sets(texts, rows, store, percent), store, percent)
     label = components(links, "a", "b").withColumnRenamed("node", "set")
     first = rows.where("n > 0").groupBy("set").agg(F.min("id").alias("first")).join(label, "set", "left")
+    return rows, first
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
+    """A row per row of ``docs``: its id, n_shingles and component_id.
+
+    Texts link when their distinct shingles overlap in at least ``percent`` of the union; the
+    component is the smallest id that links reach. Null, empty and blank texts have no
+    shingles and are components of their own. Repeated rows belong together.
+    """
+    rows, first = _grouped(docs, id_col, text_col, percent)
     joined = first.where("label is not null")
     least = joined.groupBy("label").agg(F.min("first").alias("component"))
     found = first.where("label is null").select("set", F.col("first").alias("component")).union(
@@ -314,7 +322,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
-    """``docs`` without the texts that have a smaller id in their near-duplicate component."""
-    found = near_duplicates(docs, id_col, text_col, percent)
-    gone = found.where(F.col(id_col) > F.col("component_id")).select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    """``docs`` with one row of each near-duplicate component: one with the smallest id.
+
+    A row without an id stays only where no row of its component has one. Rows are told apart
+    by id and text, so other texts under the id of a removed one stay; of rows that share
+    both, one stays. Texts without shingles all stay.
+    """
+    rows, first = _grouped(docs, id_col, text_col, percent)
+    keys = rows.where("n > 0").groupBy("id", "text_hash").agg(F.first("set").alias("set"), F.count("*").alias("copies"))
+    keys = keys.join(first.select("set", F.coalesce("label", "set").alias("group")), "set")
+    rank = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")
+    best = keys.groupBy("group").agg(F.min(rank).alias("best"), F.sum("copies").alias("held")).where("held > 1")
+    kept = F.col("id").eqNullSafe(F.col("best.id")) & (F.col("text_hash") == F.col("best.text_hash"))
+    key_id, key_hash = free_name(docs, "key_id"), free_name(docs, "key_hash")
+    marked = (keys.join(best, "group").select(F.col("id").alias(key_id), F.col("text_hash").alias(key_hash), "copies", kept.alias("stays"))
+              .where("not stays or copies > 1").select(key_id, key_hash, "stays"))
+    # Stored apart, each part has a known size, and a small one is sent to the texts.
+    store = run_folder(docs.sparkSession, "kept")
+    marked.write.partitionBy("stays").parquet(f"{store}/marked")
+    marked = docs.sparkSession.read.schema(marked.schema).parquet(f"{store}/marked")
+    same = (F.col(id_col).cast("long").eqNullSafe(F.col(key_id))
+            & (F.xxhash64(F.col(text_col).cast("string")) == F.col(key_hash)))
+    others = docs.join(marked.select(key_id, key_hash), same, "left_anti")
+    repeated = docs.join(marked.where("stays").select(key_id, key_hash), same, "left_semi")
+    return others.union(repeated.dropDuplicates([id_col, text_col]))

@@ -90,6 +90,16 @@ def test_near_duplicate_components(docs):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == set(label)
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Repeated rows, copies without an id and ids that two texts share; all made up for the test."""
+    copy, other, third, fourth = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
+    rows = [(1, copy), (1, copy), (None, copy), (2, other), (3, other), (3, third), (None, fourth), (None, fourth),
+            (4, copy.upper()), (5, ""), (5, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], SCHEMA).repartition(3)
+    kept = Counter((r.doc_id, r.text) for r in keep_one_of_each(docs).collect())
+    assert kept == Counter([(1, copy), (2, other), (3, third), (None, fourth), (5, ""), (5, ""), (None, None)])
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert digest_repeated_bytes(none).count() == digest_repeated_words(none).count() == near_duplicates(none).count() == 0
