@@ -171,18 +171,25 @@ def anchors(grams: np.ndarray, bounds: np.ndarray, window: int, k: int) -> np.nd
 
     Each window picks the leftmost of its ``k``-unit runs with the smallest hash, so equal
     windows pick the same place inside themselves wherever they occur. ``bounds`` are the
-    row limits in units; windows that cross one do not count.
+    row limits in units; windows that cross one do not count. More runs than positions have
+    bits for are searched in pieces, each window in the one piece that holds all its runs.
     """
     span = window - k + 1
     if len(grams) < span:
         return np.zeros(0, np.int64)
-    low = np.uint64((1 << POSITION_BITS) - 1)
-    marked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
-    least = window_minima(marked, span)
+    most = 1 << POSITION_BITS
+    if span > most:
+        raise ValueError(f"windows of {window} units are too long to search")
+    low, found = np.uint64(most - 1), []
+    for at in range(0, len(grams) - span + 1, most - span + 1):
+        piece = grams[at:at + most]
+        marked = (piece & ~low) | np.arange(len(piece), dtype=np.uint64)
+        found.append((window_minima(marked, span) & low).astype(np.int64) + at)
+    least = np.concatenate(found)
     valid = np.zeros(len(least) + 1, dtype=np.int8)
     first, last = bounds[:-1], bounds[1:] - window + 1
     keep = last > first
     np.add.at(valid, first[keep], 1)
     np.add.at(valid, last[keep], -1)
-    chosen = (least & low)[np.cumsum(valid[:-1]) > 0].astype(np.int64)
+    chosen = least[np.cumsum(valid[:-1]) > 0]
     return chosen[np.r_[True, chosen[1:] != chosen[:-1]]] if len(chosen) else chosen

@@ -6,10 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedlens.llm.jaccard_join import keep_one_of_each, near_duplicates
-from feedlens.llm import repeats, substring_dedup
+from feedlens.llm import repeats, substring_dedup, units
 from feedlens.llm.substring_dedup import digest_repeated_words
 from feedlens.llm.suffix_dedup import digest_repeated_bytes, remove_repeated_bytes
 
@@ -47,6 +48,17 @@ def test_bytes_repeated_anywhere(docs):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_anchors_of_texts_longer_than_a_position(monkeypatch):
+    """With few bits for positions, long texts have the same anchors up to their end."""
+    grams = np.random.default_rng(4).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    bounds, window, k = np.array([0, 700, 5007]), 60, 8
+    span = window - k + 1
+    expected = sorted({a + int(grams[a:a + span].argmin()) for low, high in ((0, 700), (700, 5007)) for a in range(low, high - window + 1)})
+    for bits in (24, 10, 6):
+        monkeypatch.setattr(units, "POSITION_BITS", bits)
+        assert units.anchors(grams, bounds, window, k).tolist() == expected
+
+
 def test_removal_keeps_columns_and_untouched_texts(docs):
     left = {r.doc_id: r for r in remove_repeated_bytes(docs, threshold=60).collect()}
     assert left[0].text is None and left[1].text == "" and left[5].text == "a b c" and left[5].spans == "s"
