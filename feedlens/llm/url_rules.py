@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.rows import free_name
 
-#: Host marks of spam sites, blocked where no rule for the host itself fits.
+#: Whole tokens in hosts of adult, advertising and spam sites, blocked where no rule fits.
+BLOCKED_TOKENS = (
+    "adult", "adults", "escort", "escorts", "hentai", "milf", "nude", "nudes", "porn", "porno", "sex", "sexy", "webcams", "xxx",
+    "ad", "ads", "adserver", "adservice", "adtrack", "advert", "adverts", "banners", "clickbait", "doubleclick", "popads", "popunder",
+    "bet", "betting", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots",
+    "cialis", "payday", "pharma", "pills", "replica", "spam", "viagra", "warez")
+#: The same for marks that may also stand inside a longer token; these are tried on every URL.
 SPAM_PATTERNS = ("*cheap-pills*/", "*spam-farm*/", "*casino*/", "*free-money*/", "*adult-video*/")
 
 
@@ -29,11 +35,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"\A[^/?#]*(/[^?#]*)", 1)
 
 
-def rule_table(spark: SparkSession, rules: list[tuple[str, str]], patterns: tuple[str, ...] = SPAM_PATTERNS) -> DataFrame:
+def rule_table(spark: SparkSession, rules: list[tuple[str, str]], patterns: tuple[str, ...] = SPAM_PATTERNS,
+               blocked: tuple[str, ...] = BLOCKED_TOKENS) -> DataFrame:
     """Rules as rows: text, verdict, rank, regular expression and whole tokens.
 
     ``rules`` are (``host/path``, ``allow`` or ``block``); the longest one that fits wins.
-    ``patterns`` block what no rule fits, and are not reported as rules.
+    ``patterns``, and ``blocked`` as whole tokens of a host, block what no rule fits, and are
+    not reported as rules.
     """
     rows = []
     for listed, (text, verdict) in [*((1, r) for r in rules), *((0, (p, "block")) for p in patterns)]:
@@ -44,6 +52,9 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str]], patterns: tupl
         # A run at the open end of the path, or next to a star, may go on in the URL.
         whole = re.findall(r"(?<![A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])", text)
         rows.append((text if listed else None, verdict, listed, len(text), regex, whole))
+    for token in blocked:
+        regex = rf"(?s)\A(?:[^/]*[^A-Za-z0-9/])?{token}(?![A-Za-z0-9]).*"
+        rows.append((None, "block", 0, len(token), regex, [token]))
     return spark.createDataFrame(rows, "rule string, verdict string, listed int, length int, regex string, tokens array<string>")
 
 

@@ -15,7 +15,7 @@ from feedlens.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from feedlens.llm.quality import judge_quality
 from feedlens.llm.token_counts import TokenCounter, count_tokens
 from feedlens.llm.toxicity import fit_toxicity, score_toxicity
-from feedlens.llm.url_rules import judge_urls, rule_table
+from feedlens.llm.url_rules import index_rules, judge_urls, rule_table
 
 ODD = [None, "", " ", "   a", "a ", "a\n \n b", "x▁y ▁ z", "漢字 and  more    b", "<|endoftext|> a", "é" * 300 + " b " * 50,
        "ab\n" * 200, "it's  we'll\t\tx \x1c b", "same", "same"]
@@ -130,3 +130,15 @@ def test_url_rules(spark):
     judged, name = judge_urls(pages, rule_table(spark, rules))
     assert {r.page_id: r[name]["rule"] for r in judged.collect()}[9] == "net/en"
     assert judge_urls(pages.limit(0), rule_table(spark, rules))[0].count() == 0
+
+
+def test_hosts_with_a_blocked_token(spark):
+    """Whole tokens of the host count, not parts of words or the path; each rule is filed under its token."""
+    urls = {"https://blog.adult-x.example.net/a": "block", "http://ads-track.example.org": "block", "http://ADS.example.org:80/": "block",
+            "http://my.pills/": "block", "http://mycasino7.org/": "block", "http://loads.example.org/ads/adult": "allow",
+            "http://adulthood.example.org/": "allow", "http://ads.example.com/": "allow"}
+    rules = rule_table(spark, [("com/", "allow")])
+    judged, name = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    assert {r.url: r[name].verdict for r in judged.collect()} == urls
+    filed = index_rules(rules, spark.createDataFrame([("ads",)], "token string")).where("token = 'ads'").collect()
+    assert len(filed) == 1 and filed[0].verdict == "block"
