@@ -1,10 +1,11 @@
 """Encoding texts into the pieces of a SentencePiece BPE model, with seeded merge-dropout.
 
 The model's merges are applied best first from an agenda, inside each run of blanks and the
-word after it (no piece reaches further). A candidate merge that comes up is skipped when a
-hash keyed by seed, variant, word and place falls under the dropout rate, so one seed always
-gives the same pieces, and other seeds or variants cut the same word differently. Texts are
-dealt over ``variants`` by a keyed hash of their first and last characters and length.
+word after it (no piece reaches further). Each time a word occurs, every merge that it could
+see is skipped when a hash keyed by seed, text, place in the text and place in the word falls
+under the dropout rate. One seed always gives the same pieces, and the same word is cut
+differently from one occurrence to the next. What a word's pieces are once certain merges are
+skipped does not depend on the draw, and is remembered.
 
 Decoding restores every text exactly: characters without a piece, and the model's own blank
 sign where a text contains it, are written as byte pieces.
@@ -12,10 +13,11 @@ sign where a text contains it, are written as byte pieces.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
-import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedlens.llm.rows import append_columns
+from feedlens.llm.units import Sequence, mix
 
 BLANK = "▁"
 #: Blanks with the word after them; line ends stand alone, as no piece holds one.
 _RUN = re.compile(r" *[^ \n]+| +|\n+")
+#: Occurrences of words whose skipped merges are drawn in one step.
+_DRAWN = 50_000
+
+
+def _characters(text: str) -> Sequence:
+    return Sequence(mix(np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)))
 
 
 class PieceCoder:
     """Encodes and decodes with the pieces of a ``.model`` file that has byte pieces."""
 
-    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2, memory: int = 300_000):
+    def __init__(self, path: str, dropout: float = 0.1, seed: int = 0, memory: int = 300_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -54,9 +63,14 @@ class PieceCoder:
         self._tabulate()
         self.width = np.uint16 if len(self.spelled) <= 1 << 16 else np.uint32
         self.limit = int(dropout * (1 << 32))
-        self.seed, self.variants, self.memory = seed, max(1, variants if dropout else 1), memory
-        self.keys = [zlib.crc32(f"{self.seed}:{v}".encode()) for v in range(self.variants)]
-        self.known: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
+        self.seed, self.memory = seed, memory
+        self.longest = max(map(len, self.order))
+        ends = np.cumsum([0, *map(len, self.order)])
+        self.spellings = np.sort(_characters("".join(self.order)).runs(ends[:-1], ends[1:]))
+        #: Of each run: its pieces without dropout, the merges it could see, and which of them were made.
+        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
+        #: Pieces of a run when the given merges are skipped.
+        self.varied: dict[tuple[str, bytes], bytes] = {}
 
     def _tabulate(self) -> None:
         """Piece of each character, and all pairs of pieces that merge, as sorted arrays."""
@@ -70,41 +84,58 @@ class PieceCoder:
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pair, self.pair_rank, self.pair_piece = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
 
-    def _skipped(self, key, start, size):
-        """Whether the merge at ``start`` into ``size`` characters is left out of this cut."""
-        drawn = (key ^ (start << 8 | size)) * 0x9E3779B1 & 0xFFFFFFFF
-        drawn = (drawn ^ drawn >> 15) * 0x85EBCA77 & 0xFFFFFFFF
-        return (drawn ^ drawn >> 13) < self.limit
-
-    def _key(self, run: str, variant: int) -> int:
-        return zlib.crc32(run.encode(), self.keys[variant])
-
-    def _cut_all(self, runs: list[str], variant: int) -> None:
-        """Learn the pieces of many runs: each step merges the best pair of every run."""
-        known, short = self.known[variant], []
-        for run in runs:
-            if len(run) > 40:
-                known[run] = self._cut(run, variant)
-            else:
-                short.append(run)
-        for first in range(0, len(short), 50_000):
-            part = short[first:first + 50_000]
-            sizes = np.fromiter(map(len, part), np.int64, len(part))
-            pieces = self.char_piece[np.frombuffer("".join(part).encode("utf-32-le"), np.uint32)].astype(np.int64)
-            owner = np.repeat(np.arange(len(part)), sizes)
-            plain = np.ones(len(part), bool)
-            plain[owner[pieces < 0]] = False
-            for i in np.flatnonzero(~plain).tolist():
-                known[part[i]] = self._cut(part[i], variant)
-            start = (np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-            size = np.ones(len(owner), np.int64)
-            keys = np.fromiter((self._key(run, variant) for run in part), np.int64, len(part))
-            keep = plain[owner]
-            for run, ids in self._merged(pieces[keep], owner[keep], start[keep], size[keep], keys):
-                known[part[run]] = ids
-
-    def _merged(self, piece, owner, start, size, keys):
-        """Yield each run's number and final piece ids."""
+    def _merges(self, runs: list[str]) -> np.ndarray:
+        """All merges that could come up: the run's number << 32 | start << 8 | size, sorted."""
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        ends = np.cumsum(sizes)
+        owner, at = np.repeat(np.arange(len(runs)), sizes), np.arange(sizes.sum())
+        start, left = at - (ends - sizes)[owner], ends[owner] - at
+        text, found = _characters("".join(runs).replace(BLANK, "\0").replace(" ", BLANK)), [np.zeros(0, np.int64)]
+        for size in range(2, self.longest + 1):
+            at = at[left[at] >= size]
+            spelled = text.runs(at, at + size)
+            held = at[self.spellings[np.minimum(np.searchsorted(self.spellings, spelled), len(self.spellings) - 1)] == spelled]
+            found.append(owner[held] << 32 | start[held] << 8 | size)
+        return np.sort(np.concatenate(found))
+
+    def _learn(self, runs: list[str]) -> None:
+        """Remember what does not depend on the draw."""
+        for first in range(0, len(runs), 50_000):
+            part = runs[first:first + 50_000]
+            cut, made = self._cut_all([(run, b"") for run in part])
+            merges = self._merges(part) if self.limit else made[:0]
+            taken = np.isin(merges, made).tobytes()
+            ends = np.searchsorted(merges >> 32, np.arange(len(part)), "right").tolist()
+            flat = merges.astype(np.uint32).tobytes()
+            for run, ids, a, b in zip(part, cut, [0, *ends], ends):
+                self.known[run] = ids, flat[4 * a:4 * b], taken[a:b]
+
+    def _cut_all(self, jobs: list[tuple[str, bytes]]) -> tuple[list[bytes], np.ndarray]:
+        """Pieces of many runs with the merges that each skips, and all merges made.
+
+        Each step merges the best pair of every run. Merges made have the run's number above
+        their 32 bits.
+        """
+        out, made = [b""] * len(jobs), [np.zeros(0, np.int64)]
+        runs = [run for run, _ in jobs]
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        pieces = self.char_piece[np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32)].astype(np.int64)
+        owner = np.repeat(np.arange(len(runs)), sizes)
+        plain = sizes <= 40
+        plain[owner[pieces < 0]] = False
+        for i in np.flatnonzero(~plain).tolist():
+            out[i], merges = self._cut(runs[i], set(np.frombuffer(jobs[i][1], np.uint32).tolist()))
+            made.append(np.array(merges, np.int64) | i << 32)
+        start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        skipped = np.frombuffer(b"".join(skips for _, skips in jobs), np.uint32).astype(np.int64)
+        skipped |= np.repeat(np.arange(len(jobs)), [len(skips) // 4 for _, skips in jobs]) << 32
+        keep = plain[owner]
+        for run, ids in self._merged(pieces[keep], owner[keep], start[keep], np.ones(keep.sum(), np.int64), skipped, made):
+            out[run] = ids
+        return out, np.concatenate(made)
+
+    def _merged(self, piece, owner, start, size, skipped, made):
+        """Yield each run's number and final piece ids; ``skipped`` is sorted, ``made`` is added to."""
         none = np.int64(1 << 40)
         done_piece, done_owner, done_start = [], [], []
         rank, target = np.full(len(piece), none), np.zeros(len(piece), np.int64)
@@ -116,8 +147,9 @@ class PieceCoder:
             at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
             found = self.pair[at] == pair
             fresh, at = fresh[found], at[found]
-            if self.limit:
-                taken = ~self._skipped(keys[owner[fresh]], start[fresh], size[fresh] + size[fresh + 1])
+            if len(skipped):
+                merge = owner[fresh] << 32 | start[fresh] << 8 | size[fresh] + size[fresh + 1]
+                taken = skipped[np.minimum(np.searchsorted(skipped, merge), len(skipped) - 1)] != merge
                 fresh, at = fresh[taken], at[taken]
             rank[fresh], target[fresh] = self.pair_rank[at], self.pair_piece[at]
             heads = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
@@ -137,6 +169,7 @@ class PieceCoder:
             left = np.flatnonzero(marks == np.repeat(best, np.diff(np.r_[heads, len(piece)])))
             piece[left] = target[left]
             size[left] += size[left + 1]
+            made.append(owner[left] << 32 | start[left] << 8 | size[left])
             rank[left] = none
             before = left[(left > 0)] - 1
             before = before[owner[before] == owner[before + 1]]
@@ -157,26 +190,26 @@ class PieceCoder:
             for run, a, b in zip(owner[heads].tolist(), heads.tolist(), [*heads[1:].tolist(), len(ids)], strict=True):
                 yield run, raw[a * step:b * step]
 
-    def _cut(self, run: str, variant: int) -> bytes:
-        """Piece ids of blanks and one word, merged from an agenda of neighbours."""
+    def _cut(self, run: str, skipped: set[int]) -> tuple[bytes, list[int]]:
+        """Piece ids of blanks and one word, merged from an agenda of neighbours, and the merges."""
         # A blank sign in the text itself must not pass for a blank: it stays a lone symbol.
         parts = [BLANK if c == " " else "\0" + c if c == BLANK else c for c in run]
         order, n = self.order, len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = []
+        agenda, made = [], []
         for i in range(n - 1):
             rank = order.get(parts[i] + parts[i + 1])
             if rank is not None:
                 agenda.append((rank, i, len(parts[i]) + len(parts[i + 1])))
         heapq.heapify(agenda)
-        key = self._key(run, variant)
         while agenda:
             _, i, size = heapq.heappop(agenda)
             j = after[i]
             if j >= n or not parts[i] or len(parts[i]) + len(parts[j]) != size:
                 continue
-            if self.limit and self._skipped(key, i, size):
+            if i << 8 | size in skipped:
                 continue
+            made.append(i << 8 | size)
             parts[i] += parts[j]
             parts[j] = ""
             after[i] = k = after[j]
@@ -198,25 +231,51 @@ class PieceCoder:
                     out += [self.bytes[b] for b in part.removeprefix("\0" if len(part) > 1 else "").encode()]
                 else:
                     out.append(known)
-        return np.array(out, self.width).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Piece ids of each text; none for an empty or null one."""
-        variants, cut = [], []
-        missing: list[set[str]] = [set() for _ in self.known]
-        for known in self.known:
-            if len(known) > self.memory // self.variants:
-                known.clear()
-        for text in texts:
-            text = text or ""
-            drawn = zlib.crc32(f"{self.seed}:{len(text)}:{text[:32]}{text[-32:]}".encode())
-            variants.append(drawn % self.variants)
-            cut.append(_RUN.findall(" " + text) if text else [])
-            missing[variants[-1]].update(set(cut[-1]).difference(self.known[variants[-1]]))
-        for variant, runs in enumerate(missing):
-            self._cut_all(sorted(runs), variant)
-        return [np.frombuffer(b"".join(map(self.known[v].__getitem__, runs)), self.width).astype(np.int32)
-                for v, runs in zip(variants, cut, strict=True)]
+        return np.array(out, self.width).tobytes(), made
+
+    def _draw(self, runs: list[str], draws: np.ndarray) -> list[bytes]:
+        """Pieces of each occurrence of a run, given a random number for each."""
+        known = list(map(self.known.__getitem__, runs))
+        out = [ids for ids, _, _ in known]
+        merges = np.frombuffer(b"".join([m for _, m, _ in known]), np.uint32)
+        taken = np.frombuffer(b"".join([t for _, _, t in known]), bool)
+        owner = np.repeat(np.arange(len(runs)), [len(t) for _, _, t in known])
+        left_out = np.flatnonzero(mix(draws[owner] + merges) >> np.uint64(32) < np.uint64(self.limit))
+        # Skipping merges that would not have been made anyway changes nothing.
+        owner, merges, taken = owner[left_out], merges[left_out].tobytes(), taken[left_out]
+        changed = np.unique(owner[taken])
+        first, last = (np.searchsorted(owner, changed, side).tolist() for side in ("left", "right"))
+        changed = changed.tolist()
+        jobs = [(runs[i], merges[4 * a:4 * b]) for i, a, b in zip(changed, first, last, strict=True)]
+        if len(self.varied) > self.memory // 2:
+            self.varied.clear()
+        missing = list(set(jobs).difference(self.varied))
+        self.varied.update(zip(missing, self._cut_all(missing)[0], strict=True))
+        for i, job in zip(changed, jobs, strict=True):
+            out[i] = self.varied[job]
+        return out
+
+    def encode(self, texts: list[str | None], names: list | None = None) -> list[np.ndarray]:
+        """Piece ids of each text; none for an empty or null one.
+
+        Equal texts are cut differently if their ``names`` differ.
+        """
+        cut = [_RUN.findall(" " + text) if text else [] for text in texts]
+        if len(self.known) > self.memory // 2:
+            self.known.clear()
+        runs = list(chain.from_iterable(cut))
+        self._learn(sorted(set(runs).difference(self.known)))
+        if self.limit:
+            keys = [int.from_bytes(hashlib.blake2b(f"{self.seed}:{name}:{text}".encode(), digest_size=8).digest(), "little")
+                    for name, text in zip(names or [None] * len(texts), texts, strict=True)]
+            sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+            place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            draws = mix(np.repeat(np.array(keys, np.uint64), sizes) + place.astype(np.uint64))
+            ids = [i for a in range(0, len(runs), _DRAWN) for i in self._draw(runs[a:a + _DRAWN], draws[a:a + _DRAWN])]
+        else:
+            ids = [self.known[run][0] for run in runs]
+        ends = np.cumsum([0, *map(len, cut)]).tolist()
+        return [np.frombuffer(b"".join(ids[a:b]), self.width).astype(np.int32) for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose pieces ``ids`` are."""
@@ -224,24 +283,27 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=4)
-def _coder(path: str, dropout: float, seed: int, variants: int) -> PieceCoder:
-    return PieceCoder(path, dropout, seed, variants)
+def _coder(path: str, dropout: float, seed: int) -> PieceCoder:
+    return PieceCoder(path, dropout, seed)
 
 
 def encode_pieces(df: DataFrame, model_path: str, text_col: str = "text", into: str = "piece_ids",
-                  dropout: float = 0.1, seed: int = 0, variants: int = 2) -> DataFrame:
+                  dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
     """``df`` with the piece ids of each text (an empty list for null and empty texts).
 
     ``model_path`` must be readable on every executor. With ``dropout=0`` the pieces are
-    those of the SentencePiece library.
+    those of the SentencePiece library. Equal texts are cut differently if they differ in
+    ``id_col``, where ``df`` has it.
     """
     at = df.columns.index(text_col)
+    named = df.columns.index(id_col) if id_col in df.columns else None
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
-        coder = _coder(model_path, dropout, seed, variants)
+        coder = _coder(model_path, dropout, seed)
         rows = []
         for first in range(0, batch.num_rows, 500):
-            rows += coder.encode(batch.column(at).slice(first, 500).to_pylist())
+            names = None if named is None else batch.column(named).slice(first, 500).to_pylist()
+            rows += coder.encode(batch.column(at).slice(first, 500).to_pylist(), names)
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
 
@@ -253,7 +315,7 @@ def decode_pieces(df: DataFrame, model_path: str, ids_col: str = "piece_ids", in
     at = df.columns.index(ids_col)
 
     def decode(batch: pa.RecordBatch) -> list[pa.Array]:
-        coder = _coder(model_path, 0.0, 0, 1)
+        coder = _coder(model_path, 0.0, 0)
         column = batch.column(at)
         flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
         return [pa.array([coder.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())]

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedlens.llm.contamination import mark_contamination, remove_contamination
@@ -49,6 +50,19 @@ def test_pieces_restore_texts_and_follow_the_seed(odd):
     assert any(a.tolist() != b.tolist() for a, b in zip(one, three, strict=True))
 
 
+def test_dropout_is_drawn_for_each_occurrence():
+    """A repeated word is cut in many ways, as a plain search with the same skipped merges cuts it."""
+    coder = PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
+    text = "international " * 500
+    one, other = (ids.tolist() for ids in coder.encode([text, text], [1, 2]))
+    assert one != other and coder.decode(np.array(one)) == text
+    starts = [i for i, piece in enumerate(one) if coder.spelled[piece].startswith(b" ")]
+    assert len({tuple(one[a:b]) for a, b in zip(starts, starts[1:])}) > 10
+    assert len(coder.varied) > 10
+    for (run, skipped), ids in coder.varied.items():
+        assert coder._cut(run, set(np.frombuffer(skipped, np.uint32).tolist()))[0] == ids
+
+
 def test_contamination(spark):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     docs = spark.createDataFrame([(1, f"Before. {item.upper()}! After", "x"), (2, "clean words here", "x"), (3, None, "x"),
