@@ -40,7 +40,7 @@ class TestGrams:
 
     __test__ = False
 
-    def __init__(self, ids: list[str], texts: pa.Array, window: int):
+    def __init__(self, ids: list[str | None], texts: pa.Array, window: int):
         self.lengths: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.items: dict[bytes, set[str]] = defaultdict(set)
         hashes = defaultdict(list)
@@ -50,7 +50,9 @@ class TestGrams:
                 a, b = int(found.bounds[r]), int(found.bounds[r + 1])
                 size = min(window, b - a)
                 for i in range(a, b - size + 1 if size else a):
-                    self.items[spelled(part, found, i, size)].add(ids[part.first + r])
+                    holders, name = self.items[spelled(part, found, i, size)], ids[part.first + r]
+                    if name is not None:
+                        holders.add(name)
                     hashes[size].append(found.hash[i:i + size])
         for size, rows in hashes.items():
             flat = np.concatenate(rows)
@@ -75,7 +77,7 @@ class TestGrams:
                 inside = likely + size <= found.bounds[row + 1]
                 for i, r in zip(likely[inside].tolist(), row[inside].tolist(), strict=True):
                     holders = self.items.get(spelled(part, found, i, size))
-                    if holders:
+                    if holders is not None:
                         here[r] |= holders
                         covered[i] += 1
                         covered[i + size] -= 1
@@ -97,7 +99,7 @@ def spelled(part: Slice, found: Words, first: int, size: int) -> bytes:
 def _item_blocks(items: DataFrame, item_id: str, item_text: str, block_bytes: int):
     """Ids and texts of the items, in blocks whose size is checked before each is fetched."""
     rows = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
-    rows = rows.where(F.col("id").isNotNull() & F.col("text").isNotNull()).distinct()
+    rows = rows.where(F.col("text").isNotNull()).distinct()
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-total // block_bytes) if total > block_bytes else 1
     for b in range(blocks):
@@ -111,8 +113,9 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
     """``docs`` with a struct: words, words hit, ids of the items found, and the hit words.
 
     ``hits`` holds the numbers (from 0) of the words inside an occurrence of a test n-gram.
-    A null or empty text has no words and no hits. Items without id or words are never
-    found; repeated items count once per id; an empty item table marks nothing.
+    A null or empty text has no words and no hits. Words of an item without an id are marked
+    too, only ``items`` leaves it out. Items without words are never found; repeated items
+    count once per id; an empty item table marks nothing.
     """
     at = docs.columns.index(text_col)
     marked, earlier = docs, []
