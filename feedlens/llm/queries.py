@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (contamination, jaccard_join, language_model, pieces, quality, substring_dedup, suffix_dedup,
+from feedlens.llm import (contamination, jaccard_join, language_model, manifest, pieces, quality, substring_dedup, suffix_dedup,
                           token_counts, toxicity, url_rules)
 from feedlens.sources.tables import read_table
 
@@ -103,3 +103,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", (_remainder(10) == 0).alias("held_out"), lm.n_tokens.alias("n_tokens"), lm.n_known.alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), lm.base_score.alias("base_score"), lm.score.alias("score"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked for half of them against a copy that lost its line ends."""
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = (_remainder(2) == 0) & F.contains("text", F.lit("\n"))
+    copy = manifest.row_digest([F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")) if f == "text" else F.col(f)
+                                for f in fields])
+    checked = manifest.check_rows(docs, fields, claims=copy)
+    text = {name: F.lower(F.hex(name)).alias(name) for name in ("subroot", "root")}
+    return checked.select(F.col("id").alias("doc_id"), F.lower(F.hex("digest")).alias("leaf"), *text.values(),
+                          F.sha2(F.lower(F.hex("siblings")).cast("binary"), 256).alias("proof_sha256"),
+                          F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
