@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (contamination, jaccard_join, language_model, manifest, pieces, quality, substring_dedup, suffix_dedup,
-                          token_counts, toxicity, url_rules)
+from feedlens.llm import (contamination, jaccard_join, language_model, manifest, packing, pieces, quality, substring_dedup,
+                          suffix_dedup, token_counts, toxicity, url_rules)
 from feedlens.sources.tables import read_table
 
 #: Hosts and paths a crawl keeps or leaves out.
@@ -117,3 +117,10 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select(F.col("id").alias("doc_id"), F.lower(F.hex("digest")).alias("leaf"), *text.values(),
                           F.sha2(F.lower(F.hex("siblings")).cast("binary"), 256).alias("proof_sha256"),
                           F.lower(F.hex("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
