@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (contamination, jaccard_join, language_model, manifest, packing, pieces, quality, substring_dedup,
-                          suffix_dedup, token_counts, toxicity, url_rules)
+from feedlens.llm import (contamination, jaccard_join, language_model, lexical_search, manifest, packing, pieces, quality,
+                          substring_dedup, suffix_dedup, token_counts, toxicity, url_rules)
 from feedlens.sources.tables import read_table
 
 #: Hosts and paths a crawl keeps or leaves out.
@@ -124,3 +124,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, by the terms they share."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lexical_search.search_documents(docs, read_table(spark, folder, "benchmark"))
