@@ -11,6 +11,7 @@ where; pieces are numbered within their length, and joined to the patterns by th
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -42,7 +43,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
+        #: Ids of words, and of the parts between which the tokenizer always cuts.
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.memory, self.held = memory, 0
         once, apart = self._encode([" a  b\n", "a", "b"])[0], self._encode(["a", "b"])
         self.by_word = once == b"".join(apart)
@@ -50,15 +55,39 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As ``_encode`` for words, by the tokenizer's own steps on all of them at once."""
+        plain = [w for w in words if w.isprintable() and not self.added.search(w)]
+        text, steps = " ".join(plain), self.tokenizer
+        text = steps.normalizer.normalize_str(text) if steps.normalizer else text
+        found, end = [], -1
+        for part, (first, last) in steps.pre_tokenizer.pre_tokenize_str(text) if steps.pre_tokenizer and plain else []:
+            ids = self.parts.get(part)
+            if ids is None:
+                ids = self.parts[part] = array("I", [t.id for t in steps.model.tokenize(part)]).tobytes()
+            if first == end:
+                found[-1] += ids
+            else:
+                found.append(ids)
+            end = last
+        if len(found) != len(plain):  # other white space than blanks, or words that leave nothing
+            return self._encode(words)
+        if len(plain) == len(words):
+            return found
+        held = dict(zip(plain, found, strict=True))
+        others = [w for w in words if w not in held]
+        held.update(zip(others, self._encode(others), strict=True))
+        return [held[w] for w in words]
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text; none for null and empty ones."""
         if not self.by_word:
             return self._encode([(text or b"").decode() for text in texts])
         if self.held > self.memory:
-            self.known, self.held = {}, 0
+            self.known, self.parts, self.held = {}, {}, 0
         cut = [text.split() if text else [] for text in texts]
         fresh = list(set().union(*cut).difference(self.known))
-        ids = self._encode([word.decode() for word in fresh])
+        ids = self._encode_words([word.decode() for word in fresh])
         self.known.update(zip(fresh, ids, strict=True))
         self.held += sum(map(len, fresh)) + sum(map(len, ids))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
