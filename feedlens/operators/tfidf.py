@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from feedlens.operators.ledger import DeliveryLedger
 from feedlens.operators.ordering import BLOCK, number_in_order, running_count
 from feedlens.session import state_root
 
@@ -166,42 +167,53 @@ def extend_scores(new_tokens: DataFrame, base: Registry,
     """Score newly arrived items, continuing the item count and registry of ``base``.
 
     Returns the rows for the new items (equal to a full recomputation's) and the
-    registry of all items. Used for incremental appends and for every stream batch.
+    registry of the new items alone. Used for incremental appends and for every stream batch.
     """
     numbered = sequence_items(new_tokens, order_by).withColumn("seq", F.col("seq") + F.lit(base.n_docs))
     scored = running_scores(numbered, base=base)
     # The numbered items are stored with their tokens; counting them avoids decoding and
     # tokenizing the new items a second time.
-    added = build_registry(numbered)
-    return scored, merge_registries(base, added)
+    return scored, build_registry(numbered)
 
 
 class RegistryStore:
-    """Versioned registry on shared storage: ``terms/version=V`` and ``items/version=V``.
-
-    A version is written once and never changed; readers take the newest complete one.
-    Writing the same version again (a retried batch) overwrites it with the same rows.
+    """Versioned registry on shared storage, kept as a log of changes.
+
+    ``terms/version=V`` holds what version V added, and ``items/version=V`` the item count up
+    to it and the version that its terms start from: a version in ``whole`` holds all terms so
+    far, and is written at every ``COMPACT``-th one. So each version writes little more than its
+    own terms, and reading one adds up a bounded number of parts. The row in ``items`` is
+    written last and marks a version complete; writing a version again (a retried batch)
+    replaces it with the same rows.
     """
 
+    COMPACT = 16
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def _items_path(self, version: int) -> str:
-        return os.path.join(self.folder, "items", f"version={version}")
+    def _path(self, table: str, version: int) -> str:
+        return os.path.join(self.folder, table, f"version={version}")
 
-    def _terms_path(self, version: int) -> str:
-        return os.path.join(self.folder, "terms", f"version={version}")
+    def _finish(self, version: int, start: int, n_docs: int) -> None:
+        self.spark.createDataFrame([(start, n_docs)], "start BIGINT, n_docs BIGINT").coalesce(1).write.mode("overwrite").parquet(
+            self._path("items", version))
 
     def write(self, registry: Registry, version: int) -> Registry:
-        """Store ``registry`` as ``version``: terms first, then the item count.
-
-        The item-count row marks the version complete, so a reader never sees terms of
-        an unfinished version.
-        """
-        registry.terms.select("term", "df").write.mode("overwrite").parquet(self._terms_path(version))
-        self.spark.createDataFrame([(int(registry.n_docs),)], "n_docs BIGINT") \
-            .coalesce(1).write.mode("overwrite").parquet(self._items_path(version))
+        """Store ``registry`` whole as ``version``."""
+        registry.terms.select("term", "df").write.mode("overwrite").parquet(self._path("whole", version))
+        self._finish(version, version, int(registry.n_docs))
+        return self.read(version)
+
+    def add(self, added: Registry, version: int) -> Registry:
+        """Store as ``version`` the newest version before it together with ``added``."""
+        last = self._newest(version)
+        added.terms.select("term", "df").write.mode("overwrite").parquet(self._path("terms", version))
+        added = Registry(self.spark.read.parquet(self._path("terms", version)), added.n_docs)
+        if last is None or version - last["start"] >= self.COMPACT:
+            return self.write(merge_registries(self.latest_before(version), added), version)
+        self._finish(version, last["start"], last["n_docs"] + int(added.n_docs))
         return self.read(version)
 
     def _item_counts(self) -> DataFrame | None:
@@ -210,6 +222,11 @@ class RegistryStore:
         except AnalysisException:
             return None
 
+    def _newest(self, before: int):
+        """The item row of the newest complete version before one, if any."""
+        counts = self._item_counts()
+        return None if counts is None else counts.where(F.col("version") < before).orderBy(F.col("version").desc()).first()
+
     def versions(self) -> list[int]:
         counts = self._item_counts()
         if counts is None:
@@ -217,44 +234,48 @@ class RegistryStore:
         return sorted(r.version for r in counts.select("version").distinct().collect())
 
     def read(self, version: int) -> Registry:
-        n_docs = self.spark.read.parquet(self._items_path(version)).first()["n_docs"]
-        return Registry(self.spark.read.parquet(self._terms_path(version)), int(n_docs))
+        row = self.spark.read.parquet(self._path("items", version)).first()
+        terms = self.spark.read.parquet(self._path("whole", row["start"]))
+        later = [v for v in self.versions() if row["start"] < v <= version]
+        if later:
+            added = self.spark.read.parquet(*(self._path("terms", v) for v in later))
+            terms = merge_registries(Registry(terms, 0), Registry(added, 0)).terms
+        return Registry(terms, int(row["n_docs"]))
 
     def latest_before(self, version: int) -> Registry:
         """The newest complete version strictly before ``version``, or the empty registry."""
-        counts = self._item_counts()
-        if counts is None:
-            return empty_registry(self.spark)
-        row = counts.where(F.col("version") < version).orderBy(F.col("version").desc()).first()
-        if row is None:
-            return empty_registry(self.spark)
-        return self.read(int(row["version"]))
+        row = self._newest(version)
+        return self.read(int(row["version"])) if row else empty_registry(self.spark)
 
 
 class ScoreTable:
     """Arrival-time TF-IDF rows on shared storage, extended by each batch of new items.
 
     ``scores/version=V`` holds the rows of the V-th append and the registry of the same
-    version all items up to it. The registry is written last, so an append that was cut
-    short is not counted, and its rows are overwritten by the next one.
+    version all items up to it. A ledger of stored items keeps items that are given again from
+    being added twice. The registry is written last, so an append that was cut short is not
+    counted, and its rows are overwritten by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.scores = os.path.join(folder, "scores")
         self.registry = RegistryStore(spark, os.path.join(folder, "registry"))
+        self.stored = DeliveryLedger(spark, os.path.join(folder, "stored"))
 
     def version(self) -> int:
         """Number of finished appends."""
         return max(self.registry.versions(), default=0)
 
-    def append(self, new_tokens: DataFrame) -> DataFrame:
-        """Score items that arrived after all stored ones; returns their rows."""
+    def append(self, tokens: DataFrame) -> DataFrame:
+        """Score the items that are not stored yet, which arrived after all stored ones; returns their rows."""
         version = self.version() + 1
-        scores, registry = extend_scores(new_tokens, self.registry.latest_before(version))
+        fresh = self.stored.new_records(tokens, version).checkpoint()
+        scores, added = extend_scores(fresh, self.registry.latest_before(version))
         path = os.path.join(self.scores, f"version={version}")
         scores.select("seq", "partition", "offset", "term", "tfidf").write.mode("overwrite").parquet(path)
-        self.registry.write(registry, version)
+        self.stored.commit(fresh, version)
+        self.registry.add(added, version)
         return self.spark.read.parquet(path)
 
     def read(self) -> DataFrame:

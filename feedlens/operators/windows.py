@@ -17,11 +17,6 @@ from feedlens.functions.text import raw_words
 WINDOW = "5 seconds"
 
 
-def window_cols(ts: str = "timestamp", size: str = WINDOW):
-    w = F.window(ts, size)
-    return w.start.alias("window_start"), w.end.alias("window_end")
-
-
 def windowed_word_counts(descriptions: DataFrame, size: str = WINDOW) -> DataFrame:
     """Raw description words per window: ``window_start, window_end, word, count``."""
     words = descriptions.where(F.col("description").isNotNull()).select(

@@ -18,8 +18,8 @@ from feedlens.operators import features, windows
 from feedlens.plans.topic_jobs import DEFAULT_KEYWORD
 from feedlens.session import run_folder
 from feedlens.sources.stopwords import stopword_list
-from feedlens.sources.tables import read_table, with_row_order
-from feedlens.sources.topic import read_topic_files
+from feedlens.sources.tables import read_table, stream_table, with_row_order
+from feedlens.sources.topic import MESSAGE_SCHEMA
 from feedlens.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -48,9 +48,13 @@ class StreamRun:
         return StreamRun(run_folder(spark, name))
 
 
+def _messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, folder, "messages", MESSAGE_SCHEMA, max_files_per_trigger)
+
+
 def topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic table of ``folder`` as a stream, with its table row order."""
-    return with_row_order(read_topic_files(spark, folder, "messages.parquet", max_files_per_trigger))
+    return with_row_order(_messages(spark, folder, max_files_per_trigger))
 
 
 def _stopwords(spark: SparkSession, folder: str) -> list[str] | DataFrame:
@@ -68,7 +72,7 @@ def _drain(query) -> None:
 
 def topic_records(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "topic-records")
-    stream = read_topic_files(spark, folder, "messages.parquet")
+    stream = _messages(spark, folder)
     _drain(jobs.topic_records(stream, run.out, run.checkpoint, DRAIN))
     return jobs.read_batches(spark, run.out, "records")
 
@@ -117,7 +121,7 @@ def stream_window_word_counts(spark: SparkSession, folder: str, run: StreamRun |
 def stream_window_title_counts(spark: SparkSession, folder: str, table_name: str = "live_titles",
                                run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "window-title-counts")
-    stream = read_topic_files(spark, folder, "messages.parquet")
+    stream = _messages(spark, folder)
     _drain(jobs.window_title_counts(stream, table_name, run.out, run.checkpoint, DRAIN))
     return spark.sql(f"SELECT window_start, window_end, title, `count` FROM {table_name}")
 
@@ -126,7 +130,7 @@ def live_headline_trends(spark: SparkSession, folder: str, table_name: str = "he
                          run: StreamRun | None = None) -> DataFrame:
     """Hourly headline counts and their change, as a live table."""
     run = run or StreamRun.new(spark, "headline-trends")
-    stream = read_topic_files(spark, folder, "messages.parquet")
+    stream = _messages(spark, folder)
     _drain(jobs.window_title_counts(stream, table_name, run.out, run.checkpoint, DRAIN, "1 hour", windows.headline_trends))
     return spark.sql(f"SELECT hour_start, title, `count`, previous, change FROM {table_name}")
 
@@ -154,7 +158,7 @@ def stream_corpus_registry(spark: SparkSession, folder: str, run: StreamRun | No
     from feedlens.operators.tfidf import RegistryStore
 
     run = run or StreamRun.new(spark, "corpus-registry")
-    stream = read_topic_files(spark, folder, "messages.parquet", max_files_per_trigger)
+    stream = _messages(spark, folder, max_files_per_trigger)
     _drain(jobs.corpus_registry(stream, _stopwords(spark, folder), run.state, run.checkpoint, DRAIN))
     store = RegistryStore(spark, run.state)
     versions = store.versions()
@@ -163,14 +167,13 @@ def stream_corpus_registry(spark: SparkSession, folder: str, run: StreamRun | No
 
 def stream_items_to_table(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "items-to-table")
-    stream = read_topic_files(spark, folder, "messages.parquet")
+    stream = _messages(spark, folder)
     _drain(jobs.items_to_table(stream, run.out, run.checkpoint, DRAIN))
     return jobs.read_batches(spark, run.out, "items")
 
 
 def stream_archive_lines(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     run = run or StreamRun.new(spark, "archive-lines")
-    schema = "line_no BIGINT, line STRING"
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "archive_lines.parquet").parquet(folder)
+    stream = stream_table(spark, folder, "archive_lines", "line_no BIGINT, line STRING")
     _drain(jobs.archive_lines(stream, run.out, run.checkpoint, DRAIN))
     return spark.read.parquet(run.out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str | StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """``folder/name.parquet`` as a stream, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    return reader.parquet(os.path.join(folder, f"{name}.parque[t]"))
+
+
 def with_row_order(df: DataFrame, col: str = "row_order") -> DataFrame:
     """Add the position of each row in table order: (file, row index within the file).
 

@@ -4,7 +4,7 @@ Every job takes a streaming DataFrame (``feedlens.sources.topic``), an output fo
 a checkpoint folder of its own, and returns the started ``StreamingQuery``. Outputs are
 exactly once across stops and restarts: ``foreachBatch`` writes ``batch=<id>`` folders
 with overwrite, so a retried batch replaces its own rows instead of adding them, and a
-delivery ledger (``feedlens.streaming.ledger``) passes each record to one batch only,
+delivery ledger (``feedlens.operators.ledger``) passes each record to one batch only,
 however late a replay of it arrives. ``trigger`` defaults to running every few seconds; pass
 ``{"availableNow": True}`` to drain a backlog and stop.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import records, tfidf, tokens, windows
 from feedlens.operators.lateness import watermark_met
 from feedlens.sources.archive import checked_line
-from feedlens.streaming.ledger import DeliveryLedger
+from feedlens.operators.ledger import DeliveryLedger
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -160,33 +161,78 @@ def closed_windows(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, "counts").where("closed").drop("closed")
 
 
+class TitleTable:
+    """Title counts per window on shared storage, brought up to date one batch at a time.
+
+    Each UTC day has a few slots, and ``versions/batch=B`` names the slot that holds each day
+    after batch B (one row per day). A batch rewrites only the days that it touches, into the
+    next slot of each, so a reader of an earlier version is not disturbed, old counts are
+    overwritten in turn, and a retried batch rewrites its own slots.
+    """
+
+    SLOTS = 4
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def _slots(self, before: int | None = None) -> dict[str, int]:
+        """The slot of each day in the newest version (before a batch)."""
+        try:
+            versions = self.spark.read.parquet(os.path.join(self.folder, "versions"))
+        except AnalysisException:
+            return {}
+        versions = versions if before is None else versions.where(F.col("batch") < before)
+        newest = versions.agg(F.max("batch")).first()[0]
+        return {r.day: r.slot for r in versions.where(F.col("batch") == newest).where("day IS NOT NULL").collect()}
+
+    def _counts(self, slots: dict[str, int]) -> DataFrame:
+        schema = "window_start TIMESTAMP, window_end TIMESTAMP, title STRING, count BIGINT"
+        paths = [os.path.join(self.folder, "titles", f"day={day}", f"slot={slot}") for day, slot in slots.items()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self) -> DataFrame:
+        """The newest finished version."""
+        return self._counts(self._slots())
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add the counts of one batch."""
+        day = F.date_format("window_start", "yyyy-MM-dd")
+        held = self._slots(batch_id)
+        touched = {r.day: (held.get(r.day, -1) + 1) % self.SLOTS for r in counts.select(day.alias("day")).distinct().collect()}
+        if touched:
+            stored = self._counts({d: s for d, s in held.items() if d in touched})
+            slot = F.create_map(*(F.lit(x) for pair in touched.items() for x in pair))[F.col("day")]
+            merged = counts.unionByName(stored).groupBy("window_start", "window_end", "title").agg(F.sum("count").alias("count"))
+            merged.withColumn("day", day).withColumn("slot", slot).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("day", "slot").parquet(os.path.join(self.folder, "titles"))
+        rows = list({**held, **touched}.items()) or [(None, None)]
+        self.spark.createDataFrame(rows, "day STRING, slot INT").coalesce(1).write.mode("overwrite").parquet(
+            batch_path(self.folder, "versions", batch_id))
+
+
 def window_title_counts(stream: DataFrame, table_name: str, out: str, checkpoint: str, trigger: dict | None = None,
                         size: str = windows.WINDOW,
                         view: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> StreamingQuery:
     """Identical titles per window, kept whole as a live table that SQL can query.
 
-    Each batch writes the complete result to a folder of its own, and only then points the
+    Each batch adds its counts to the stored table (``TitleTable``), and only then points the
     views ``table_name`` and ``global_temp.table_name`` (for other sessions) at ``view`` of
-    it, so a reader sees one finished version. ``live_table`` finds it after a restart.
+    it, so a reader sees one finished version. ``live_table`` finds it after a restart. The
+    stream itself keeps no state.
     """
     spark = stream.sparkSession
-    titles = records.item_titles(stream.dropDuplicates(["partition", "offset"]))
-    counts = windows.windowed_title_counts(titles, size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, "titles", batch_id)
-        write_batch(spark.createDataFrame([(batch_id,)], "finished BIGINT").coalesce(1), out, "finished", batch_id)
+        TitleTable(spark, out).add(windows.windowed_title_counts(records.item_titles(batch), size), batch_id)
         live_table(spark, out, table_name, view)
 
-    query = counts.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(query, trigger).start()
+    return _start(stream, handle, out, checkpoint, trigger)
 
 
 def live_table(spark: SparkSession, out: str, table_name: str,
                view: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
     """The newest finished version of a live title table, registered under its name."""
-    newest = spark.read.parquet(os.path.join(out, "finished")).agg(F.max("finished")).first()[0]
-    table = view(spark.read.parquet(batch_path(out, "titles", newest)))
+    table = view(TitleTable(spark, out).read())
     table.createOrReplaceTempView(table_name)
     table.createOrReplaceGlobalTempView(table_name)
     return table
@@ -208,10 +254,10 @@ def running_tfidf(stream: DataFrame, stopwords: list[str] | DataFrame, out: str,
         base = store.latest_before(batch_id)
         items = records.decode_items(batch, keep=("partition", "offset", "timestamp", "row_order"))
         toks = tokens.item_tokens(items, stopwords, keep=("partition", "offset", "timestamp", "row_order"))
-        scores, registry = tfidf.extend_scores(toks, base, order_by=("row_order",))
+        scores, added = tfidf.extend_scores(toks, base, order_by=("row_order",))
         write_batch(scores.select("seq", "partition", "offset", "term", "tfidf"), out, "scores", batch_id)
         write_batch(records.quarantine(batch), out, "quarantine", batch_id)
-        store.write(registry, batch_id)
+        store.add(added, batch_id)
 
     return _start(stream, handle, out, checkpoint, trigger)
 
@@ -222,9 +268,8 @@ def corpus_registry(stream: DataFrame, stopwords: list[str] | DataFrame, state:
     store = tfidf.RegistryStore(stream.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        base = store.latest_before(batch_id)
         toks = tokens.item_tokens(records.decode_items(batch), stopwords)
-        store.write(tfidf.merge_registries(base, tfidf.build_registry(toks)), batch_id)
+        store.add(tfidf.build_registry(toks), batch_id)
 
     return _start(stream, handle, state, checkpoint, trigger)
 
@@ -253,11 +298,3 @@ def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append",
         .option("truncate", "false").option("checkpointLocation", checkpoint)
     )
     return _trigger(query, trigger).start()
-
-
-def archive_text_lines(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An archive text folder as a stream of ``line`` rows (line feeds end lines)."""
-    reader = spark.readStream.option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder).withColumnRenamed("value", "line")

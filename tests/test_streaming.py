@@ -182,3 +182,42 @@ def test_registry_versions_per_batch(spark):
     assert counts == [2, 4, 6]
     final = {r.term: r.df for r in store.read(2).terms.collect()}
     assert final["storm"] == 2 and final["markets"] == 2 and final["rain"] == 2
+
+
+def test_registry_log_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tfidf.RegistryStore, "COMPACT", 2)
+    store = tfidf.RegistryStore(spark, str(tmp_path))
+    for version in range(5):
+        added = tfidf.Registry(spark.createDataFrame([("a", 1), (f"t{version}", 1)], "term string, df long"), 2)
+        store.add(added, version)
+        store.add(added, version)  # a retried batch
+    assert sorted(p.name for p in (tmp_path / "whole").iterdir()) == ["version=0", "version=2", "version=4"]
+    for version in range(5):
+        held = store.read(version)
+        assert held.n_docs == 2 * version + 2
+        assert {r.term: r.df for r in held.terms.collect()} == {"a": version + 1} | {f"t{v}": 1 for v in range(version + 1)}
+
+
+@pytest.fixture(scope="module")
+def part_files(sf0001):
+    """The topic and the archive as folders of three part files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(sf0001):
+        if name not in ("messages.parquet", "archive_lines.parquet"):
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+            continue
+        table = pq.read_table(os.path.join(sf0001, name))
+        os.mkdir(os.path.join(folder, name))
+        size = -(-len(table) // 3)
+        for part in range(3):
+            pq.write_table(table.slice(part * size, size), os.path.join(folder, name, f"part-{part}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["topic_records", "stream_item_tokens", "stream_item_words", "stream_keyword_routes", "stream_keyword_matches",
+                                  "stream_items_to_table", "stream_running_tfidf", "stream_corpus_registry", "stream_window_word_counts",
+                                  "stream_window_title_counts", "live_title_tfidf", "live_headline_trends", "stream_archive_lines"])
+def test_streams_read_tables_of_many_files(spark, sf0001, part_files, name):
+    job = getattr(stream_jobs, name)
+    one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (sf0001, part_files))
+    assert one and one == many

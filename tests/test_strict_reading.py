@@ -11,8 +11,10 @@ from feedlens.functions.payload import payload_object, string_member
 from feedlens.functions.xml import parse_feed
 from feedlens.operators import tokens
 from feedlens.operators.feeds import declared_charset
+from feedlens.plans import feed_jobs
 from feedlens.sources.archive import archive_line, read_archive_lines
-from feedlens.streaming.ledger import DeliveryLedger
+from feedlens.sources.topic import kafka_options, kafka_records
+from feedlens.operators.ledger import DeliveryLedger
 
 
 def test_a_payload_is_one_object(spark):
@@ -57,6 +59,42 @@ def test_feeds_in_their_declared_encoding(spark, codec, title):
         assert not parse_feed("b", broken)[0]["well_formed"]
 
 
+def test_odd_encodings_end_no_feed_job(spark, tmp_path):
+    """Bodies made up for the test: names of no character set, and UTF-16 cut inside a character."""
+    page = '<?xml version="1.0" encoding="{}"?><rss><channel><title>t</title><item><title>a</title></item></channel></rss>'
+    bodies = {name: page.format(name).encode() for name in ("hex", "rot13", "base64", "zlib", "no\0name", "", "undefined", "UTF-8")}
+    bodies["UTF-16"] = page.format("UTF-16").encode("utf-16")[:-1]
+    rows = [(i, 1, datetime(2026, 3, 2), bytearray(body)) for i, body in enumerate(bodies.values())]
+    spark.createDataFrame(rows, "fetch_id long, entry_no long, fetched_at timestamp, body binary").write.parquet(f"{tmp_path}/fetches.parquet")
+    documents = {r.fetch_id: r for r in feed_jobs.feed_documents(spark, str(tmp_path)).collect()}
+    assert [r.well_formed for _, r in sorted(documents.items())] == [name == "UTF-8" for name in bodies]
+    assert documents[0].charset == "hex" and documents[8].charset == "UTF-16"
+    assert feed_jobs.feed_rejects(spark, str(tmp_path)).count() == len(bodies) - 1
+    assert [r.fetch_id for r in feed_jobs.feed_items(spark, str(tmp_path)).collect()] == [7]
+
+
+def test_replays_are_found_however_late(spark, tmp_path):
+    """Offsets have gaps, lie far apart and do not all arrive in order; made up for the test."""
+    ledger, seen = DeliveryLedger(spark, str(tmp_path)), set()
+    batches = [[(0, 0), (0, 7), (0, 9), (1, 5)], [(0, 8), (0, 9), (1, 5), (2, 0), (0, 40_000)], [(0, 10**10), (1, 4)],
+               [(0, 0), (0, 8), (0, 40_000), (0, 39_999), (1, 4), (2, 1), (0, 10**10)], []]
+    for number, keys in enumerate(batches):
+        batch = spark.createDataFrame(keys, "partition int, offset long")
+        for _ in range(2):  # a retried batch delivers the same
+            fresh = ledger.new_records(batch, number)
+            assert {tuple(r) for r in fresh.collect()} == set(keys) - seen
+            ledger.commit(fresh, number)
+        seen |= set(keys)
+
+
+def test_kafka_options_and_records(spark):
+    assert kafka_options("host:1", "news") == {"kafka.bootstrap.servers": "host:1", "subscribe": "news", "startingOffsets": "earliest",
+                                               "failOnDataLoss": "true"}
+    assert kafka_options("host:1", "news", "latest", 100, False)["maxOffsetsPerTrigger"] == "100"
+    sent = kafka_records(spark.createDataFrame([("{}", 1)], "value string, line_no int"))
+    assert sent.dtypes == [("key", "binary"), ("value", "binary")] and sent.first() == (None, b"{}")
+
+
 def test_a_record_keeps_the_place_of_its_first_copy(spark, tmp_path):
     rows = [(0, 1, f"2{i}", i) for i in range(5, 0, -1)] + [(0, 2, "x", 9)]
     batch = spark.createDataFrame(rows, "partition int, offset long, value string, row_order long").repartition(4)
