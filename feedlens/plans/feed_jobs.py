@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import feeds, insights
+from feedlens.operators import changes, feeds, insights
 from feedlens.plans.topic_jobs import written
 from feedlens.session import run_folder
 from feedlens.sources import archive, catalog
@@ -96,6 +96,20 @@ def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return insights.refetch_requests(read_table(spark, folder, "feed_catalog"), read_table(spark, folder, "polls"))
 
 
+def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that came or went between one response of a feed and the next.
+
+    Added items are published, each as one JSON message, and responses that cannot be read are
+    stored with a reason. The topic stand-in is a folder of records, as in ``archive_to_topic``.
+    """
+    polls = read_table(spark, folder, "polls")
+    nodes = _parsed(polls)
+    written(feeds.rejects(polls, nodes, ["poll_id", "url"]), "poll-rejects")
+    changed = written(changes.item_changes(polls, nodes), "feed-changes")
+    written(changed.where("change = 'added'").select("poll_id", "url", "value"), "topic-feed-items")
+    return changed.drop("value")
+
+
 def merge_feed_items(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert sightings of every fetched item into the item store under ``root`` (default: a new one)."""
     return ItemStore(spark, root or run_folder(spark, "item-store")).upsert(_fetches(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import item_text, normalize_text, strip_tags
-from feedlens.operators import features, insights, records, tfidf, tokens, windows
+from feedlens.operators import clusters, features, insights, records, tfidf, tokens, windows
 from feedlens.sources.stopwords import load_stopwords
 from feedlens.sources.tables import read_table
 from feedlens.session import run_folder
@@ -292,6 +292,14 @@ def score_titles_with_idf(spark: SparkSession, folder: str, cutoff: dt.datetime
     return stored.transform(features.hashed_tf(after))
 
 
+def cluster_headlines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Group the distinct headlines into ``k`` themes; the fitted clusters are stored for later headlines."""
+    titles = features.stored_titles(distinct_titles(spark, folder))
+    path = run_folder(spark, "headline-clusters")
+    clusters.fit_clusters(titles, k).save(path)
+    return clusters.HeadlineClusters.load(spark, path).place(titles)
+
+
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
     from feedlens.operators.lateness import first_arrivals, late_records as late
     from feedlens.sources.tables import with_row_order

@@ -54,4 +54,5 @@ def test_reopened_score_table_equals_full_scores(spark, sf0001):
     topic_jobs.append_running_tfidf(spark, sf0001, root=root)
     columns = ["seq", "partition", "offset", "term", "tfidf"]
     full = sql.full_sql(f'SELECT seq, "partition", "offset", term, tfidf FROM ({sql.RUNNING_TFIDF})')
+    assert topic_jobs.append_running_tfidf(spark, sf0001, root=root).count() == 0  # nothing is new
     oracle.assert_same(ScoreTable(spark, root).read().select(*columns), sf0001, full)
