@@ -1,11 +1,11 @@
 """Encoding texts into the pieces of a SentencePiece BPE model, with seeded merge-dropout.
 
 The model's merges are applied best first from an agenda, inside each run of blanks and the
-word after it (no piece reaches further). Each time a word occurs, every merge that it could
-see is skipped when a hash keyed by seed, text, place in the text and place in the word falls
+word after it (no piece reaches further). Each time a word occurs, every merge that comes up
+is skipped when a hash keyed by seed, text, place in the text and place in the word falls
 under the dropout rate. One seed always gives the same pieces, and the same word is cut
-differently from one occurrence to the next. What a word's pieces are once certain merges are
-skipped does not depend on the draw, and is remembered.
+differently from one occurrence to the next. The usual pieces of a word are remembered, and
+the word is cut anew only where a skipped merge would change them.
 
 Decoding restores every text exactly: characters without a piece, and the model's own blank
 sign where a text contains it, are written as byte pieces.
@@ -25,17 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedlens.llm.rows import append_columns
-from feedlens.llm.units import Sequence, mix
+from feedlens.llm.units import mix
 
 BLANK = "▁"
 #: Blanks with the word after them; line ends stand alone, as no piece holds one.
 _RUN = re.compile(r" *[^ \n]+| +|\n+")
-#: Occurrences of words whose skipped merges are drawn in one step.
-_DRAWN = 50_000
+#: Words that are cut in one step; few enough that its arrays fit a processor's cache.
+_DRAWN = 8_000
 
 
-def _characters(text: str) -> Sequence:
-    return Sequence(mix(np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)))
+def _mixed(x: int) -> int:
+    """``mix`` of one number."""
+    return int(mix(np.array([x & (1 << 64) - 1], np.uint64))[0])
 
 
 class PieceCoder:
@@ -64,13 +65,8 @@ class PieceCoder:
         self.width = np.uint16 if len(self.spelled) <= 1 << 16 else np.uint32
         self.limit = int(dropout * (1 << 32))
         self.seed, self.memory = seed, memory
-        self.longest = max(map(len, self.order))
-        ends = np.cumsum([0, *map(len, self.order)])
-        self.spellings = np.sort(_characters("".join(self.order)).runs(ends[:-1], ends[1:]))
-        #: Of each run: its pieces without dropout, the merges it could see, and which of them were made.
-        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
-        #: Pieces of a run when the given merges are skipped.
-        self.varied: dict[tuple[str, bytes], bytes] = {}
+        #: Pieces of each run without dropout, and the merges that were made.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def _tabulate(self) -> None:
         """Piece of each character, and all pairs of pieces that merge, as sorted arrays."""
@@ -84,60 +80,43 @@ class PieceCoder:
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pair, self.pair_rank, self.pair_piece = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
 
-    def _merges(self, runs: list[str]) -> np.ndarray:
-        """All merges that could come up: the run's number << 32 | start << 8 | size, sorted."""
-        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
-        ends = np.cumsum(sizes)
-        owner, at = np.repeat(np.arange(len(runs)), sizes), np.arange(sizes.sum())
-        start, left = at - (ends - sizes)[owner], ends[owner] - at
-        text, found = _characters("".join(runs).replace(BLANK, "\0").replace(" ", BLANK)), [np.zeros(0, np.int64)]
-        for size in range(2, self.longest + 1):
-            at = at[left[at] >= size]
-            spelled = text.runs(at, at + size)
-            held = at[self.spellings[np.minimum(np.searchsorted(self.spellings, spelled), len(self.spellings) - 1)] == spelled]
-            found.append(owner[held] << 32 | start[held] << 8 | size)
-        return np.sort(np.concatenate(found))
-
     def _learn(self, runs: list[str]) -> None:
-        """Remember what does not depend on the draw."""
-        for first in range(0, len(runs), 50_000):
-            part = runs[first:first + 50_000]
-            cut, made = self._cut_all([(run, b"") for run in part])
-            merges = self._merges(part) if self.limit else made[:0]
-            taken = np.isin(merges, made).tobytes()
-            ends = np.searchsorted(merges >> 32, np.arange(len(part)), "right").tolist()
-            flat = merges.astype(np.uint32).tobytes()
-            for run, ids, a, b in zip(part, cut, [0, *ends], ends):
-                self.known[run] = ids, flat[4 * a:4 * b], taken[a:b]
-
-    def _cut_all(self, jobs: list[tuple[str, bytes]]) -> tuple[list[bytes], np.ndarray]:
-        """Pieces of many runs with the merges that each skips, and all merges made.
-
-        Each step merges the best pair of every run. Merges made have the run's number above
-        their 32 bits.
+        """Remember the pieces without dropout, and the merges (``start << 8 | size``) that lead to them."""
+        for first in range(0, len(runs), _DRAWN):
+            part, made = runs[first:first + _DRAWN], []
+            ids = self._cut_all(part, None, made)
+            owner, merges = (np.concatenate(x) for x in zip(*made, strict=True))
+            order = np.argsort(owner, kind="stable")
+            ends = (8 * np.searchsorted(owner[order], np.arange(len(part)), "right")).tolist()
+            flat = merges[order].tobytes()
+            self.known.update((run, (i, flat[a:b])) for run, i, a, b in zip(part, ids, [0, *ends], ends))
+
+    def _cut_all(self, runs: list[str], draws: np.ndarray | None, made: list | None = None) -> list[bytes]:
+        """Pieces of many runs. Each step merges the best pair of every run.
+
+        With ``draws``, a random number for each run, merges are skipped by their hash. ``made``
+        collects the runs' numbers and the merges.
         """
-        out, made = [b""] * len(jobs), [np.zeros(0, np.int64)]
-        runs = [run for run, _ in jobs]
-        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        out, sizes = [b""] * len(runs), np.fromiter(map(len, runs), np.int64, len(runs))
         pieces = self.char_piece[np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32)].astype(np.int64)
         owner = np.repeat(np.arange(len(runs)), sizes)
         plain = sizes <= 40
         plain[owner[pieces < 0]] = False
+        made = [] if made is None else made
+        made.append((owner[:0], owner[:0]))
         for i in np.flatnonzero(~plain).tolist():
-            out[i], merges = self._cut(runs[i], set(np.frombuffer(jobs[i][1], np.uint32).tolist()))
-            made.append(np.array(merges, np.int64) | i << 32)
+            out[i], merges = self._cut(runs[i], None if draws is None else int(draws[i]))
+            made.append((np.full(len(merges), i), np.array(merges, np.int64)))
         start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        skipped = np.frombuffer(b"".join(skips for _, skips in jobs), np.uint32).astype(np.int64)
-        skipped |= np.repeat(np.arange(len(jobs)), [len(skips) // 4 for _, skips in jobs]) << 32
         keep = plain[owner]
-        for run, ids in self._merged(pieces[keep], owner[keep], start[keep], np.ones(keep.sum(), np.int64), skipped, made):
+        for run, ids in self._merged(pieces[keep], owner[keep], start[keep], draws, made):
             out[run] = ids
-        return out, np.concatenate(made)
+        return out
 
-    def _merged(self, piece, owner, start, size, skipped, made):
-        """Yield each run's number and final piece ids; ``skipped`` is sorted, ``made`` is added to."""
-        none = np.int64(1 << 40)
-        done_piece, done_owner, done_start = [], [], []
+    def _merged(self, piece, owner, start, draws, made):
+        """Yield each run's number and final piece ids; ``made`` is added to."""
+        none, size = np.int64(1 << 40), np.ones(len(piece), np.int64)
+        done_piece, done_owner = [], []
         rank, target = np.full(len(piece), none), np.zeros(len(piece), np.int64)
         fresh = np.arange(len(piece))
         while len(piece):
@@ -147,29 +126,29 @@ class PieceCoder:
             at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
             found = self.pair[at] == pair
             fresh, at = fresh[found], at[found]
-            if len(skipped):
-                merge = owner[fresh] << 32 | start[fresh] << 8 | size[fresh] + size[fresh + 1]
-                taken = skipped[np.minimum(np.searchsorted(skipped, merge), len(skipped) - 1)] != merge
+            if draws is not None:
+                merge = start[fresh] << 8 | size[fresh] + size[fresh + 1]
+                taken = mix(draws[owner[fresh]] + merge.view(np.uint64)) >> np.uint64(32) >= np.uint64(self.limit)
                 fresh, at = fresh[taken], at[taken]
             rank[fresh], target[fresh] = self.pair_rank[at], self.pair_piece[at]
             heads = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            best = np.minimum.reduceat(rank << 8 | start, heads)
+            marks = rank << 8 | start
+            best = np.minimum.reduceat(marks, heads)
+            lengths = np.diff(np.r_[heads, len(piece)])
             open_run = best >> 8 < none
             if not open_run.all():
-                stays = np.repeat(open_run, np.diff(np.r_[heads, len(piece)]))
+                stays = np.repeat(open_run, lengths)
                 done_piece.append(piece[~stays])
                 done_owner.append(owner[~stays])
-                done_start.append(start[~stays])
-                piece, owner, start, size, rank, target = (x[stays] for x in (piece, owner, start, size, rank, target))
+                piece, owner, start, size, rank, target, marks = (x[stays] for x in (piece, owner, start, size, rank, target, marks))
                 if not len(piece):
                     break
-                heads = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-                best = best[open_run]
-            marks = rank << 8 | start
-            left = np.flatnonzero(marks == np.repeat(best, np.diff(np.r_[heads, len(piece)])))
+                best, lengths = best[open_run], lengths[open_run]
+            left = np.flatnonzero(marks == np.repeat(best, lengths))
             piece[left] = target[left]
             size[left] += size[left + 1]
-            made.append(owner[left] << 32 | start[left] << 8 | size[left])
+            if draws is None:
+                made.append((owner[left], start[left] << 8 | size[left]))
             rank[left] = none
             before = left[(left > 0)] - 1
             before = before[owner[before] == owner[before + 1]]
@@ -190,7 +169,7 @@ class PieceCoder:
             for run, a, b in zip(owner[heads].tolist(), heads.tolist(), [*heads[1:].tolist(), len(ids)], strict=True):
                 yield run, raw[a * step:b * step]
 
-    def _cut(self, run: str, skipped: set[int]) -> tuple[bytes, list[int]]:
+    def _cut(self, run: str, draw: int | None) -> tuple[bytes, list[int]]:
         """Piece ids of blanks and one word, merged from an agenda of neighbours, and the merges."""
         # A blank sign in the text itself must not pass for a blank: it stays a lone symbol.
         parts = [BLANK if c == " " else "\0" + c if c == BLANK else c for c in run]
@@ -207,7 +186,7 @@ class PieceCoder:
             j = after[i]
             if j >= n or not parts[i] or len(parts[i]) + len(parts[j]) != size:
                 continue
-            if i << 8 | size in skipped:
+            if draw is not None and _mixed(draw + (i << 8 | size)) >> 32 < self.limit:
                 continue
             made.append(i << 8 | size)
             parts[i] += parts[j]
@@ -234,25 +213,21 @@ class PieceCoder:
         return np.array(out, self.width).tobytes(), made
 
     def _draw(self, runs: list[str], draws: np.ndarray) -> list[bytes]:
-        """Pieces of each occurrence of a run, given a random number for each."""
-        known = list(map(self.known.__getitem__, runs))
-        out = [ids for ids, _, _ in known]
-        merges = np.frombuffer(b"".join([m for _, m, _ in known]), np.uint32)
-        taken = np.frombuffer(b"".join([t for _, _, t in known]), bool)
-        owner = np.repeat(np.arange(len(runs)), [len(t) for _, _, t in known])
-        left_out = np.flatnonzero(mix(draws[owner] + merges) >> np.uint64(32) < np.uint64(self.limit))
-        # Skipping merges that would not have been made anyway changes nothing.
-        owner, merges, taken = owner[left_out], merges[left_out].tobytes(), taken[left_out]
-        changed = np.unique(owner[taken])
-        first, last = (np.searchsorted(owner, changed, side).tolist() for side in ("left", "right"))
-        changed = changed.tolist()
-        jobs = [(runs[i], merges[4 * a:4 * b]) for i, a, b in zip(changed, first, last, strict=True)]
-        if len(self.varied) > self.memory // 2:
-            self.varied.clear()
-        missing = list(set(jobs).difference(self.varied))
-        self.varied.update(zip(missing, self._cut_all(missing)[0], strict=True))
-        for i, job in zip(changed, jobs, strict=True):
-            out[i] = self.varied[job]
+        """Pieces of each occurrence of a run, given a random number for each.
+
+        A run is cut anew only where one of the merges behind its usual pieces is skipped;
+        skipping any other merge changes nothing.
+        """
+        held = list(map(self.known.__getitem__, runs))
+        out, made = [ids for ids, _ in held], [m for _, m in held]
+        merges = np.frombuffer(b"".join(made), np.uint64)
+        owner = np.repeat(np.arange(len(runs)), np.fromiter(map(len, made), np.int64, len(made)) // 8)
+        hit = np.zeros(len(runs), bool)
+        hit[owner[mix(draws[owner] + merges) >> np.uint64(32) < np.uint64(self.limit)]] = True
+        changed = np.flatnonzero(hit)
+        names = changed.tolist()
+        for i, ids in zip(names, self._cut_all([runs[i] for i in names], draws[changed]), strict=True):
+            out[i] = ids
         return out
 
     def encode(self, texts: list[str | None], names: list | None = None) -> list[np.ndarray]:
@@ -264,7 +239,7 @@ class PieceCoder:
         if len(self.known) > self.memory // 2:
             self.known.clear()
         runs = list(chain.from_iterable(cut))
-        self._learn(sorted(set(runs).difference(self.known)))
+        self._learn(list(set(runs).difference(self.known)))
         if self.limit:
             keys = [int.from_bytes(hashlib.blake2b(f"{self.seed}:{name}:{text}".encode(), digest_size=8).digest(), "little")
                     for name, text in zip(names or [None] * len(texts), texts, strict=True)]

@@ -58,9 +58,10 @@ def test_dropout_is_drawn_for_each_occurrence():
     assert one != other and coder.decode(np.array(one)) == text
     starts = [i for i, piece in enumerate(one) if coder.spelled[piece].startswith(b" ")]
     assert len({tuple(one[a:b]) for a, b in zip(starts, starts[1:])}) > 10
-    assert len(coder.varied) > 10
-    for (run, skipped), ids in coder.varied.items():
-        assert coder._cut(run, set(np.frombuffer(skipped, np.uint32).tolist()))[0] == ids
+    runs = [" international", " a▁b", " " + "long" * 20, "x", "  "] * 40
+    draws = np.random.default_rng(3).integers(0, 1 << 64, len(runs), np.uint64)
+    coder._learn(runs[:5])
+    assert coder._draw(runs, draws) == [coder._cut(run, int(draw))[0] for run, draw in zip(runs, draws, strict=True)]
 
 
 def test_contamination(spark):
