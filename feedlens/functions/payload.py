@@ -1,57 +1,60 @@
 """Decoding of item payloads: bytes -> JSON object -> typed fields, all JVM-side.
 
-A payload is accepted when it is valid UTF-8 and one JSON object. Parsing uses
-``try_parse_json`` (a variant), which is strict about syntax, and
-yields null instead of failing. It ignores text after the first value, so the payload is
-parsed as the first of two array elements: anything beside it breaks the array or moves the
-second element.
+A payload is accepted when it is valid UTF-8 and exactly one JSON object. Spark's parser
+stops after the first value, so the payload is parsed as the first of two array elements,
+with its own SHA-256 as the second: no text can end the array early and still be followed
+by its own hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON insignificant whitespace: space, tab, line feed, carriage return.
-JSON_BLANKS = " \t\n\r"
-
 ITEM_FIELDS = ("title", "date", "description", "author")
 
+#: Strict JSON, with strings, numbers and nesting of any size.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1),
+          "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
+
+
+def beside_hash(text: Column, digest: Column) -> Column:
+    """A JSON array of the value that ``text`` should be, and its hash."""
+    return F.concat(F.lit("["), text, F.lit('\n,"'), digest, F.lit('"]'))
+
 
 def payload_text(value: Column) -> Column:
     """The payload as a string when its bytes are valid UTF-8, else null."""
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
-def _only_value(text: Column) -> Column:
-    """Variant of a text that is exactly one JSON value, else null."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,0]")))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+def is_object_text(value: Column) -> Column:
+    """Whether a JSON value is an object, by its first character."""
+    return value.cast("string").rlike(r"^[ \t\n\r]*\{")
 
 
-def payload_object(value: Column) -> Column:
-    """Variant of a payload that is one JSON object in valid UTF-8, else null."""
-    text = payload_text(value)
-    core = F.btrim(text, F.lit(JSON_BLANKS))
-    parsed = _only_value(text)
-    return F.when(
-        parsed.isNotNull() & core.startswith(F.lit("{")) & core.endswith(F.lit("}")),
-        parsed,
-    )
+def with_json(df: DataFrame, value_col: str = "value", objects: bool = True, into: str = "_obj") -> DataFrame:
+    """``df`` with the payload as a variant: null unless it is one JSON object (or any one value).
+
+    ``stack`` of one row keeps the optimizer from copying the parse to each place that uses
+    its result, so every payload is parsed once.
+    """
+    value, pair = F.col(value_col), F.col("_pair")
+    digest = F.sha2(value, 256)
+    parsed = df.select("*", F.stack(F.lit(1), F.from_json(beside_hash(payload_text(value), digest), "variant", STRICT)).alias("_pair"))
+    alone = F.try_variant_get(pair, "$[1]", "string") == digest
+    wanted = alone & is_object_text(value) if objects else alone
+    return parsed.select(*df.columns, F.stack(F.lit(1), F.when(wanted, F.try_variant_get(pair, "$[0]", "variant"))).alias(into))
 
 
-def reject_reason(value: Column) -> Column:
-    """Why a payload is not an item, or null when it is one."""
-    text = payload_text(value)
-    core = F.btrim(text, F.lit(JSON_BLANKS))
-    parsed = _only_value(text)
+def reject_reason(value: Column, json: Column) -> Column:
+    """Why a payload is not an item, or null when it is one; ``json`` is its one JSON value."""
     return (
         F.when(value.isNull(), F.lit("null payload"))
         .when(F.length(value) == 0, F.lit("empty payload"))
         .when(~F.is_valid_utf8(value), F.lit("invalid UTF-8"))
-        .when(parsed.isNull(), F.lit("malformed JSON"))
-        .when(~core.startswith(F.lit("{")), F.lit("JSON is not an object"))
+        .when(json.isNull(), F.lit("malformed JSON"))
+        .when(~is_object_text(value), F.lit("JSON is not an object"))
     )
 
 

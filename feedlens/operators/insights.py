@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.payload import payload_object
+from feedlens.functions.payload import with_json
 from feedlens.session import state_root
 
 MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
@@ -108,8 +108,8 @@ def delay_quantile(delays: DataFrame, percent: int = 99) -> DataFrame:
 def producer_quality(recs: DataFrame, deliveries: DataFrame, late_us: int = 5_000_000) -> DataFrame:
     """Per producer: records, late ones, 99 % delay, rejects, raw and escaped payloads."""
     bytes_text = F.decode("value", "ISO-8859-1")
-    judged = recs.select(
-        "partition", "offset", "timestamp", payload_object(F.col("value")).isNull().alias("rejected"),
+    judged = with_json(recs).select(
+        "partition", "offset", "timestamp", F.col("_obj").isNull().alias("rejected"),
         F.coalesce(bytes_text.rlike("[\\x80-\\xFF]"), F.lit(False)).alias("raw"),
         F.coalesce(bytes_text.rlike(r"\\u[0-9a-fA-F]{4}"), F.lit(False)).alias("escaped"),
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.payload import (
     ITEM_FIELDS,
-    payload_object,
     reject_reason,
     string_array_member,
     string_member,
+    with_json,
 )
 
 RECORD_KEY = ["partition", "offset"]
@@ -49,36 +49,32 @@ def records(messages: DataFrame) -> DataFrame:
     return unique.unionByName(repeated).select(*messages.columns)
 
 
-def with_payload(df: DataFrame) -> DataFrame:
-    """Add ``_obj``: the payload as a JSON object variant, null when rejected."""
-    return df.withColumn("_obj", payload_object(F.col("value")))
-
-
 def decode_items(recs: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Typed items of the records whose payload is one JSON object in valid UTF-8.
 
     Fields are string members (else null); ``categories`` is an array member with
     non-string elements as null. Unknown members are ignored.
     """
-    parsed = with_payload(recs).where(F.col("_obj").isNotNull())
+    parsed = with_json(recs).where(F.col("_obj").isNotNull())
     fields = [string_member(F.col("_obj"), name).alias(name) for name in ITEM_FIELDS]
     return parsed.select(*keep, *fields, string_array_member(F.col("_obj"), "categories").alias("categories"))
 
 
 def item_titles(recs: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Every record with ``title``: its string title member, null for rejected records."""
-    return recs.select(*keep, string_member(payload_object(F.col("value")), "title").alias("title"))
+    return with_json(recs).select(*keep, string_member(F.col("_obj"), "title").alias("title"))
 
 
 def item_descriptions(recs: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Every record with ``description``: its string member, null for rejected records."""
-    return recs.select(*keep, string_member(payload_object(F.col("value")), "description").alias("description"))
+    return with_json(recs).select(*keep, string_member(F.col("_obj"), "description").alias("description"))
 
 
 def message_rejects(recs: DataFrame) -> DataFrame:
     """Records whose payload is not one JSON object in valid UTF-8, with a reason."""
     return (
-        recs.select("partition", "offset", "timestamp", reject_reason(F.col("value")).alias("reason"))
+        with_json(recs, objects=False)
+        .select("partition", "offset", "timestamp", reject_reason(F.col("value"), F.col("_obj")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -86,15 +82,16 @@ def message_rejects(recs: DataFrame) -> DataFrame:
 def quarantine(recs: DataFrame) -> DataFrame:
     """Rejected records with their raw payload, for a quarantine table."""
     return (
-        recs.select("partition", "offset", "timestamp", "value", reject_reason(F.col("value")).alias("reason"))
+        with_json(recs, objects=False)
+        .select("partition", "offset", "timestamp", "value", reject_reason(F.col("value"), F.col("_obj")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
 def message_fields(recs: DataFrame) -> DataFrame:
     """Title and description of every record by JSON path; null where unavailable."""
-    obj = payload_object(F.col("value"))
-    return recs.select(
+    obj = F.col("_obj")
+    return with_json(recs).select(
         "partition", "offset", "timestamp",
         string_member(obj, "title").alias("title"),
         string_member(obj, "description").alias("description"),
@@ -112,9 +109,9 @@ def message_totals(messages: DataFrame) -> DataFrame:
     per_record = messages.groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("_copies"), F.first("value").alias("value")
     )
-    obj = payload_object(F.col("value"))
+    obj = F.col("_obj")
     return (
-        per_record.select(
+        with_json(per_record).select(
             "_copies",
             obj.isNotNull().alias("_item"),
             string_member(obj, "title").isNotNull().alias("_titled"),

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.payload import payload_object, string_member
+from feedlens.functions.payload import string_member, with_json
 from feedlens.functions.xml import parse_feed
 from feedlens.operators import tokens
 from feedlens.operators.feeds import declared_charset
@@ -19,19 +19,23 @@ from feedlens.operators.ledger import DeliveryLedger
 
 def test_a_payload_is_one_object(spark):
     texts = {'{"title":"a"}': "a", ' {"title":"b"}\n': "b", '{"title":"a"}{"title":"b"}': None, '{"title":"a"} oops}': None,
-             '{"title":"a"},{"title":"b"}': None, '{"title":"a","title":"z"}': "z", "[1]": None, "": None, '{"title":"a"': None}
+             '{"title":"a"},{"title":"b"}': None, '{"title":"a"},0]{}': None, '{"title":"a"}\n,0]': None, "{'title':'a'}": None, '{"title":NaN}': None,
+             '{"title":"n","n":' + "1" * 1500 + "}": "n", '{"title":"d","n":' + "[" * 1200 + "]" * 1200 + "}": "d", '{"title":"a"} //': None,
+             '{"title":"a","title":"z"}': "z", "[1]": None, "": None, '{"title":"a"': None}
     rows = spark.createDataFrame([(t, bytearray(t.encode())) for t in texts], "text string, value binary")
-    got = {r.text: r.title for r in rows.select("text", string_member(payload_object(F.col("value")), "title").alias("title")).collect()}
+    got = {r.text: r.title for r in with_json(rows).select("text", string_member(F.col("_obj"), "title").alias("title")).collect()}
     assert got == texts
+    long = spark.range(1).select(F.encode(F.concat(F.lit('{"title":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}')), "UTF-8").alias("value"))
+    assert with_json(long).select(F.length(string_member(F.col("_obj"), "title"))).first()[0] == 21_000_000
 
 
 def test_an_archive_line_is_one_literal_of_any_length(spark):
-    lines = ['"a"', '"a" "b"', '"a","b"', '"a" junk "b"', '"tab\there"', '"cut', "null", '""', ' "b" ']
+    lines = ['"a"', '"a" "b"', '"a","b"', '"a" junk "b"', '"tab\there"', '"cut', "null", '""', ' "b" ', '"a",0]"', '"a"\n,"x"]"']
     answers, rejects = read_archive_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
     assert {r.line_no: bytes(r.body) for r in answers.collect()} == {0: b"a", 8: b"b"}
-    assert {r.line_no for r in rejects.collect()} == {1, 2, 3, 4, 5, 6}
-    long = spark.range(1).select(F.col("id").alias("line_no"), archive_line(F.encode(F.repeat(F.lit("x"), 21_000_000), "UTF-8")).alias("line"))
-    assert read_archive_lines(long)[0].select(F.length("body")).first()[0] == 21_000_000
+    assert {r.line_no for r in rejects.collect()} == {1, 2, 3, 4, 5, 6, 9, 10}
+    long = spark.range(1).select(F.col("id").alias("line_no"), archive_line(F.encode(F.repeat(F.lit("x"), 33_000_000), "UTF-8")).alias("line"))
+    assert read_archive_lines(long)[0].select(F.length("body")).first()[0] == 33_000_000
 
 
 def test_a_long_stop_word_list_keeps_emptied_items(spark, monkeypatch):

@@ -81,7 +81,8 @@ def test_running_tfidf_worked_example(spark):
     appended = {}
     for s, _ in rows:
         part = df.where(F.col("offset") == s)
-        out, base = tfidf.extend_scores(part, base)
+        out, added = tfidf.extend_scores(part, base)
+        base = tfidf.merge_registries(base, added)
         appended.update({(r.seq, r.term): round(r.tfidf, 6) for r in out.collect()})
     assert appended == scores
 
