@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlens.llm.rows import append_columns
+from feedlens.llm.rows import append_columns, free_name
 from feedlens.llm.units import mix
 
 BLANK = "▁"
@@ -268,7 +268,8 @@ def encode_pieces(df: DataFrame, model_path: str, text_col: str = "text", into:
 
     ``model_path`` must be readable on every executor. With ``dropout=0`` the pieces are
     those of the SentencePiece library. Equal texts are cut differently if they differ in
-    ``id_col``, where ``df`` has it.
+    ``id_col``, where ``df`` has it. A column that already has the name ``into`` stays, and the
+    new one gets an underscore before it.
     """
     at = df.columns.index(text_col)
     named = df.columns.index(id_col) if id_col in df.columns else None
@@ -282,7 +283,7 @@ def encode_pieces(df: DataFrame, model_path: str, text_col: str = "text", into:
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
 
-    return append_columns(df, [T.StructField(into, T.ArrayType(T.IntegerType()))], encode)
+    return append_columns(df, [T.StructField(free_name(df, into), T.ArrayType(T.IntegerType()))], encode)
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids_col: str = "piece_ids", into: str = "decoded") -> DataFrame:
@@ -295,4 +296,4 @@ def decode_pieces(df: DataFrame, model_path: str, ids_col: str = "piece_ids", in
         flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
         return [pa.array([coder.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())]
 
-    return append_columns(df, [T.StructField(into, T.StringType())], decode)
+    return append_columns(df, [T.StructField(free_name(df, into), T.StringType())], decode)

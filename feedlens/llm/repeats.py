@@ -245,10 +245,10 @@ def covered_units(spans: pa.StructArray, n: int, kind: Windows) -> np.ndarray:
 def apply_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, fields: list[T.StructField],
                 function: Callable[[bytes, pa.StructArray | None], tuple]) -> DataFrame:
     """``docs`` with the values of ``function`` for each text and its repeated spans, if any."""
-    key, name = free_name(docs, "text_key"), free_name(docs, "spans")
+    key, name, other = (free_name(docs, c) for c in ("text_key", "spans", "found"))
     held = docs.withColumn(key, F.struct(*_text_key(id_col, text_col)))
-    found = spans.select(F.struct("id", "tag").alias("found"), F.col("spans").alias(name))
-    joined = held.join(found, F.col(key) == F.col("found"), "left").select(*docs.columns, name)
+    found = spans.select(F.struct("id", "tag").alias(other), F.col("spans").alias(name))
+    joined = held.join(found, F.col(key) == F.col(other), "left").select(*docs.columns, name)
     at = docs.columns.index(text_col)
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlens.llm.rows import append_columns
+from feedlens.llm.rows import append_columns, free_name
 
 #: A blank with white space before it and white space or the end after it may join a token.
 _UNSURE = re.compile(r"\s (?!\S)")
@@ -117,4 +117,4 @@ def count_tokens(df: DataFrame, tokenizer_path: str, text_col: str = "text", int
             sizes += counter.counts(batch.column(at).slice(first, 500).to_pylist())
         return [pa.array(sizes, pa.int64())]
 
-    return append_columns(df, [T.StructField(into, T.LongType())], count)
+    return append_columns(df, [T.StructField(free_name(df, into), T.LongType())], count)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.rows import append_columns
+from feedlens.llm.rows import append_columns, free_name
 from feedlens.llm.units import Slice, slices
 from feedlens.session import ship_package
 
@@ -168,5 +168,5 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text",
     """``df`` with the probability that each text is toxic; a null text scores as empty."""
     at = df.columns.index(text_col)
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return append_columns(df, [T.StructField(into, T.DoubleType())],
+    return append_columns(df, [T.StructField(free_name(df, into), T.DoubleType())],
                           lambda batch: [pa.array(shared.value.score(batch.column(at)))])

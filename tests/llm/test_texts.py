@@ -14,6 +14,7 @@ from feedlens.llm.contamination import mark_contamination, remove_contamination
 from feedlens.llm.language_model import fit_language_model, score_texts
 from feedlens.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from feedlens.llm.quality import judge_quality
+from feedlens.llm.suffix_dedup import remove_repeated_bytes
 from feedlens.llm.token_counts import TokenCounter, count_tokens
 from feedlens.llm.toxicity import fit_toxicity, score_toxicity
 from feedlens.llm.url_rules import index_rules, judge_urls, rule_table
@@ -50,6 +51,17 @@ def test_pieces_restore_texts_and_follow_the_seed(odd):
     assert any(a.tolist() != b.tolist() for a, b in zip(one, three, strict=True))
 
 
+def test_columns_of_the_same_name_stay(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{passage} end {i}", 1, 2, 3) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found int, piece_ids int, n_tokens int")
+    path = os.environ["TOKENIZER_DIR"]
+    done = encode_pieces(remove_repeated_bytes(docs), os.path.join(path, "piece_bpe_32k.model"))
+    done = count_tokens(done, os.path.join(path, "byte_bpe_50k.json"))
+    assert done.columns == [*docs.columns, "_piece_ids", "_n_tokens"]
+    assert {(r.found, r.piece_ids, r.n_tokens) for r in done.collect()} == {(1, 2, 3)}
+
+
 def test_dropout_is_drawn_for_each_occurrence():
     """A repeated word is cut in many ways, as a plain search with the same skipped merges cuts it."""
     coder = PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
