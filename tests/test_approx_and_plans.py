@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import model
+from feedlens.operators import tfidf
 from feedlens.plans import topic_jobs
 
 
@@ -45,11 +46,11 @@ def _plan(df) -> str:
 
 
 def test_topic_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
-    for job in (topic_jobs.clean_tokens, topic_jobs.windowed_title_counts, topic_jobs.term_frequency):
-        plan = _plan(job(spark, sf001))
+    tokens, titles = topic_jobs.topic_tokens(spark, sf001), topic_jobs.windowed_title_counts(spark, sf001)
+    for plan in map(_plan, (tokens, titles, topic_jobs.term_frequency(spark, sf001))):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    scan = _plan(topic_jobs.windowed_title_counts(spark, sf001))
-    assert "key" not in scan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in scan else True
+        assert plan.count("from_json(") == 1  # each payload is parsed once
+        assert "value:binary" in plan and "key:binary" not in plan and "timestampType" not in plan
 
 
 def test_cutoff_filter_reaches_the_scan(spark, sf001):
@@ -57,9 +58,10 @@ def test_cutoff_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in _plan(titles)
 
 
-def test_running_scores_never_use_a_single_partition_window(spark, sf001):
-    plan = _plan(topic_jobs.running_tfidf(spark, sf001))
-    assert "SinglePartition" not in plan
+def test_numbering_spreads_items_over_blocks(spark, sf001):
+    numbered = tfidf.sequence_items(topic_jobs.topic_tokens(spark, sf001))
+    sizes = [r["count"] for r in numbered.groupBy("seq_block").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 0.25 * sum(sizes)
 
 
 def test_feed_and_headline_jobs_reuse_stored_rows(spark, sf001):

@@ -129,11 +129,23 @@ def test_merge_feed_items_counts_each_fetch_once(spark, sf001):
 
 
 def test_archive_to_topic_payloads(spark, sf001):
-    published = feed_jobs.archive_to_topic(spark, sf001).collect()
-    assert published
-    for row in published:
-        obj = json.loads(row.value)
-        assert "title" in obj and set(obj) <= {"title", "date", "description", "author", "categories"}
+    """Every accepted item of every readable archive line is published, empty elements as null members."""
+    expected = []
+    for row in model.table_rows(sf001, "archive_lines"):
+        try:
+            text = json.loads(row["line"])
+        except ValueError:
+            continue
+        if not isinstance(text, str) or any(c > "\xff" for c in text):
+            continue
+        for channel in model.parse_rss(text.encode("latin-1"))[2]:
+            for item in channel["items"] if channel["accepted"] else []:
+                if item["has_title"]:
+                    present = {"title": True, "date": item["has_date"], "description": item["has_description"],
+                               "author": item["has_author_or_creator"], "categories": item["categories"] is not None}
+                    expected.append((row["line_no"], {name: item[name] for name, held in present.items() if held}))
+    published = [(r.line_no, json.loads(r.value)) for r in feed_jobs.archive_to_topic(spark, sf001).collect()]
+    assert published and sorted(map(str, published)) == sorted(map(str, expected))
 
 
 # Made-up feeds for the topics test: one story fetched on two days and through two

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from feedlens.functions import payload, text
+from feedlens.functions import text
 from feedlens.operators import records, tfidf, tokens
 
 STOP = ["that", "with", "this", "from", "about", "doesn't"]
