@@ -1,7 +1,9 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
 Texts with equal shingle sets are one set from the start. A set can only have a partner if
-enough of its shingles occur in other sets at all; counting that leaves few candidates. Then:
+enough of its shingles occur in other sets at all. One half of all possible shingles is
+counted for that: a set that lacks more of them elsewhere than two similar sets can differ in
+has no partner. This leaves few candidates. Then:
 
 1. Candidates that share a rare shingle are compared with one of them, the hub, and linked
    sets become groups of similar sets. Other sets are grouped by hub.
@@ -11,8 +13,10 @@ enough of its shingles occur in other sets at all; counting that leaves few cand
    opened and each member's overlap read from the matrix.
 
 Rare means among the first shingles in order of frequency, as many as two sets of the given
-similarity cannot all differ in. No similar pair is missed, and no pairs inside a group of
-linked sets are formed.
+similarity cannot all differ in. What two sets share lies at or after the first shingle they
+have in common, so its places in both bound their overlap; sets that only share a template are
+told apart by this before any comparison. No similar pair is missed, and no pairs inside a group
+of linked sets are formed.
 """
 
 from __future__ import annotations
@@ -54,6 +58,11 @@ def shingle_sets(part: Slice) -> list[np.ndarray]:
     return out
 
 
+def _counted(held: np.ndarray) -> np.ndarray:
+    """The sorted shingles of the half that is counted to find candidates."""
+    return held[:np.searchsorted(held, np.uint64(1 << 63))]
+
+
 def _signature(held: np.ndarray) -> int:
     """One number for a set of shingles."""
     with np.errstate(over="ignore"):
@@ -64,8 +73,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s for part in slices(batch.column(1)) for s in shingle_sets(part)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
+                                          pa.array([len(_counted(s)) for s in sets], pa.int64()),
                                           pa.array([_signature(s) if len(s) else None for s in sets], pa.int64())],
-                                         names=["id", "text_hash", "n", "set"])
+                                         names=["id", "text_hash", "n", "counted", "set"])
 
 
 def _short(name: np.ndarray) -> np.ndarray:
@@ -84,7 +94,7 @@ def _by_part(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _shingle_blocks(parts: int):
-    """Pass on each shingle of a block once: with its set, or marked as held by several.
+    """Pass on each counted shingle of a block once: with its set, or marked as held by several.
 
     How many shingles of a set its block knows to be shared travels as flagged entries, with
     the count in place of a shingle.
@@ -100,7 +110,7 @@ def _shingle_blocks(parts: int):
         count = np.diff(np.r_[heads, len(flat)])
         known = np.bincount(owner[np.repeat(count > 1, count)], minlength=len(sets)).astype(np.uint32)
         flat, name = flat[heads], np.where(count > 1, np.uint64(_SHORT), names[owner[heads]])
-        part = (flat >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        part = (flat >> np.uint64(31)) * np.uint64(parts) >> np.uint64(32)
         yield _by_part(part, flat.astype(np.uint32), name.astype(np.uint32), (name >> np.uint64(32)).astype(np.uint8),
                        np.zeros(len(flat), bool))
         some = known > 0
@@ -113,9 +123,10 @@ def _shingle_blocks(parts: int):
         for batch in batches:
             for part in slices(batch.column(0)):
                 for s in shingle_sets(part):
-                    if len(s) and (name := _signature(s)) not in held:
-                        held[name] = s
-                        size += len(s)
+                    counted = _counted(s)
+                    if len(counted) and (name := _signature(s)) not in held:
+                        held[name] = counted
+                        size += len(counted)
                 if size >= _BLOCK:
                     yield from pack(held)
                     held, size = {}, 0
@@ -175,15 +186,18 @@ def _needed(n: Column, percent: int) -> Column:
 def _candidate_sets(docs: DataFrame, rows: DataFrame, store: str, percent: int) -> DataFrame:
     """Sets with enough shared shingles to have a partner, each with its shingles."""
     spark = docs.sparkSession
-    total = rows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total = rows.agg(F.coalesce(F.sum("counted"), F.lit(0))).first()[0]
     parts = max(1, -(-total // _BLOCK))
     packed = "part int, a binary, b binary, c binary"
     shared = (docs.select("text").mapInArrow(_shingle_blocks(parts), packed + ", d binary").repartition(parts, "part")
               .mapInArrow(_count_shared(parts), packed).repartition(parts, "part")
               .mapInArrow(_sum_shared, "short long, shared long"))
-    first = rows.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.min("id").alias("id"))
+    first = rows.where("n > 0").groupBy("set").agg(F.first("n").alias("n"), F.first("counted").alias("counted"), F.min("id").alias("id"))
     short = F.col("set").bitwiseAND(F.lit(_SHORT)).alias("short")
-    chosen = first.select("*", short).join(shared, "short").where(F.col("shared") >= _needed(F.col("n"), percent)).select("set", "id")
+    # Of the counted shingles, a similar set lacks at most as many as of all.
+    lacking = F.col("counted") - F.coalesce("shared", F.lit(0))
+    chosen = (first.select("*", short).join(shared, "short", "left")
+              .where(lacking <= F.col("n") - _needed(F.col("n"), percent)).select("set", "id"))
     chosen.write.parquet(f"{store}/chosen")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,15 +215,32 @@ def _candidate_sets(docs: DataFrame, rows: DataFrame, store: str, percent: int)
     return spark.read.parquet(f"{store}/sets")
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The first shingles of each set by frequency, without those that only it holds."""
+def _rare_shingles(sets: DataFrame, store: str, percent: int) -> DataFrame:
+    """The first shingles of each set by frequency at which a similar set may begin to agree.
+
+    ``reach`` is the size of the largest set that is similar if all shared shingles come from
+    this one on. A row stays if sizes and reaches of the shingle's other sets allow a link.
+    """
     flat = sets.select("set", "n", F.explode("shingles").alias("shingle"))
     common = flat.groupBy("shingle").count().where("count > 1")
     order = W.partitionBy("set").orderBy("count", "shingle")
     ranked = flat.join(common, "shingle").withColumn("place", F.row_number().over(order)).withColumn(
         "held", F.count("*").over(W.partitionBy("set")))
-    alone = F.col("n") - F.col("held")
-    return ranked.where(alone + F.col("place") <= F.col("n") - _needed(F.col("n"), percent) + 1).select("shingle", "set")
+    rest = F.col("held") - F.col("place") + 1
+    reach = F.floor((100 + percent) * rest / percent - F.col("n"))
+    ranked.where(rest >= _needed(F.col("n"), percent)).select("shingle", "set", "n", reach.alias("reach")).write.parquet(f"{store}/rare")
+    rare = sets.sparkSession.read.parquet(f"{store}/rare")
+    rare.join(_bounds(rare, "shingle"), "shingle").where(_MAY_LINK).select(rare.columns).write.parquet(f"{store}/near")
+    return sets.sparkSession.read.parquet(f"{store}/near")
+
+
+#: Whether a set may link with any of those that ``least`` and ``far`` were taken from.
+_MAY_LINK = "least <= reach and n <= far"
+
+
+def _bounds(rare: DataFrame, *key: str) -> DataFrame:
+    """Smallest size and largest reach of the sets of each key."""
+    return rare.groupBy(*key).agg(F.min("n").alias("least"), F.max("reach").alias("far"))
 
 
 def _open_groups(percent: int):
@@ -246,10 +277,9 @@ def _open_groups(percent: int):
 def _links(sets: DataFrame, store: str, percent: int) -> DataFrame:
     """Links between sets that join every group of similar ones."""
     spark = sets.sparkSession
-    _rare_shingles(sets, percent).write.parquet(f"{store}/rare")
-    rare = spark.read.parquet(f"{store}/rare")
+    rare = _rare_shingles(sets, store, percent)
     hubs = rare.groupBy("shingle").agg(F.min("set").alias("hub"), F.max("set").alias("other")).where("hub <> other").drop("other")
-    near = rare.join(hubs, "shingle")
+    near = rare.drop("n", "reach").join(hubs, "shingle")
     pairs = near.where("set <> hub").select("hub", "set").distinct()
     a = sets.select(F.col("set").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("others"))
     overlap = F.size(F.array_intersect("shingles", "others"))
@@ -268,9 +298,9 @@ def _links(sets: DataFrame, store: str, percent: int) -> DataFrame:
     groups = spark.read.parquet(f"{store}/groups")
 
     placed = rare.join(groups, "set")
-    columns = placed.select("shingle", F.col("group").alias("target")).distinct()
+    columns = _bounds(placed.withColumnRenamed("group", "target"), "shingle", "target")
     same = (F.col("group.joined") & F.col("target.joined") & (F.col("group.home") == F.col("target.home")))
-    asked = placed.join(columns, "shingle").where((F.col("group") < F.col("target")) & ~same).select("set", "target").distinct()
+    asked = placed.join(columns, "shingle").where((F.col("group") < F.col("target")) & ~same).where(_MAY_LINK).select("set", "target").distinct()
     inside = groups.where(~F.col("group.joined")).select("set", F.col("group").alias("target"))
     asked.union(inside).write.parquet(f"{store}/asked")
     asked = spark.read.parquet(f"{store}/asked")
@@ -296,7 +326,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> tuple
     store = run_folder(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     hashed = texts.select("*", F.xxhash64("text").alias("text_hash"))
-    hashed.mapInArrow(_signatures, "id long, text_hash long, n long, set long").write.parquet(f"{store}/rows")
+    hashed.mapInArrow(_signatures, "id long, text_hash long, n long, counted long, set long").write.parquet(f"{store}/rows")
     rows = spark.read.parquet(f"{store}/rows")
     links = _links(_candidate_sets(texts, rows, store, percent), store, percent)
     label = components(links, "a", "b").withColumnRenamed("node", "set")

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedlens.llm.jaccard_join import keep_one_of_each, near_duplicates
+from feedlens.llm.jaccard_join import _rare_shingles, keep_one_of_each, near_duplicates
 from feedlens.llm import repeats, substring_dedup, units
 from feedlens.llm.substring_dedup import digest_repeated_words
 from feedlens.llm.suffix_dedup import digest_repeated_bytes, remove_repeated_bytes
@@ -102,6 +102,14 @@ def test_near_duplicate_components(docs):
     assert {r.doc_id for r in keep_one_of_each(docs).collect()} == set(label)
 
 
+def test_pages_of_one_template_are_not_compared(spark, tmp_path):
+    """Sets that share 80 of 100 shingles cannot link; one that shares 90 with another can."""
+    sets = [[*range(80), *range(1000 * i, 1000 * i + 20)] for i in range(1, 60)]
+    sets.append([*sets[0][:90], *range(500, 510)])
+    rows = spark.createDataFrame([(i, len(s), s) for i, s in enumerate(sets)], "set long, n long, shingles array<long>")
+    assert {r.set for r in _rare_shingles(rows, str(tmp_path), 75).collect()} == {0, 59}
+
+
 def test_one_row_of_each_component_stays(spark):
     """Repeated rows, copies without an id and ids that two texts share; all made up for the test."""
     copy, other, third, fourth = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
