@@ -28,6 +28,33 @@ def _followed(polls: DataFrame, nodes: DataFrame) -> DataFrame:
     return numbered.join(before, "seq", "left").select("poll_id", "url", "body_id", earlier.alias("earlier"))
 
 
+def polling_review(polls: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``url, polls, unchanged, changed, failed, gaps``: how well each feed's polls are timed.
+
+    A poll is unchanged if the server says so (status 304) or the response holds the items of
+    the one before, and failed if it brought no RSS document. A gap is a response that shares no
+    item with the one before although both have some: items in between may have been missed.
+    """
+    unmodified = F.col("http_status").eqNullSafe(304)
+    followed = _followed(polls.where(~unmodified), nodes).groupBy("url", "body_id", "earlier").agg(F.count(F.lit(1)).alias("times")).checkpoint()
+    items = feeds.item_nodes(nodes).where("has_title").select("body_id", *CONTENT).distinct()
+    pairs = followed.where("body_id <> earlier").select("body_id", "earlier").distinct()
+    now = pairs.join(items, "body_id").select("body_id", "earlier", *CONTENT, F.lit(1).alias("side"))
+    then = pairs.join(items.withColumnRenamed("body_id", "earlier"), "earlier").select("body_id", "earlier", *CONTENT, F.lit(2).alias("side"))
+    held = now.union(then).groupBy("body_id", "earlier", *CONTENT).agg(F.sum("side").alias("held"))
+    compared = held.groupBy("body_id", "earlier").agg(*(F.count_if(F.col("held") == i).alias(c) for i, c in ((1, "came"), (2, "went"), (3, "stayed"))))
+    first = F.col("earlier").isNull()
+    differs = first | (F.coalesce(F.col("came") + F.col("went"), F.lit(0)) > 0)
+    gap = F.coalesce((F.col("stayed") == 0) & (F.col("came") > 0) & (F.col("went") > 0), F.lit(False))
+    judged = followed.join(compared, ["body_id", "earlier"], "left").groupBy("url").agg(
+        F.sum("times").alias("responses"), *(F.sum(F.when(c, F.col("times")).otherwise(0)).alias(name) for c, name in ((differs, "changed"), (gap, "gaps"))))
+    sent = polls.groupBy("url").agg(F.count(F.lit(1)).alias("polls"), F.count_if(unmodified).alias("unmodified"))
+    responses, changed, gaps = (F.coalesce(c, F.lit(0)) for c in ("responses", "changed", "gaps"))
+    return sent.join(judged, "url", "left").select(
+        "url", "polls", (F.col("unmodified") + responses - changed).alias("unchanged"), changed.alias("changed"),
+        (F.col("polls") - F.col("unmodified") - responses).alias("failed"), gaps.alias("gaps"))
+
+
 def item_changes(polls: DataFrame, nodes: DataFrame) -> DataFrame:
     """``poll_id, url, change, title, date, description, value`` for each item that came or went.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import raw_words
+from feedlens.session import state_root
 
 WINDOW = "5 seconds"
 
@@ -100,6 +101,35 @@ def hourly_term_presence(tokens: DataFrame) -> DataFrame:
     )
 
 
+def trending_terms(tokens: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """The ``k`` terms of each UTC hour whose share of items rose most against the ``hours`` before.
+
+    ``z`` is the two-proportion statistic of the hour's share and the earlier one. One
+    aggregation counts items and terms together (a null term stands for all items), so what
+    follows handles one small row per hour and term. Hours without earlier items have no row.
+    """
+    state_root(tokens.sparkSession)
+    any_term = F.array(F.lit(None).cast("string"))
+    counts = (
+        tokens.select(hour_of().alias("hour_start"), F.explode(F.concat(F.array_distinct("tokens"), any_term)).alias("term"))
+        .groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("items"))
+    )
+    earlier = Window.partitionBy("term").orderBy(F.unix_seconds("hour_start")).rangeBetween(-3600 * hours, -1)
+    counts = counts.withColumn("before", F.coalesce(F.sum("items").over(earlier), F.lit(0))).checkpoint()
+    totals = counts.where("term is null and before > 0").select("hour_start", F.col("items").alias("_n"), F.col("before").alias("_m"))
+    a, b, n, m = (F.col(c) for c in ("items", "before", "_n", "_m"))
+    exact = [c.cast("decimal(19,0)") for c in (a, b, n, m)]
+    p = (a + b) / (n + m)
+    z = (a / n - b / m) / F.sqrt(p * (1 - p) * (1 / n + 1 / m))
+    rank = Window.partitionBy("hour_start").orderBy(F.col("z").desc(), "term")
+    return (
+        counts.where("term is not null").join(totals, "hour_start").where(exact[0] * exact[3] > exact[1] * exact[2])
+        .select("hour_start", "term", "items", "before", z.alias("z"))
+        .withColumn("rank", F.row_number().over(rank).cast("int")).where(F.col("rank") <= k)
+        .select("hour_start", "rank", "term", "items", "before", "z")
+    )
+
+
 def vocabulary_growth(tokens: DataFrame) -> DataFrame:
     """Per UTC hour from the first item's to the last's: items, new terms, vocabulary.
 

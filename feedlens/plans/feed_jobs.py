@@ -96,6 +96,12 @@ def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
     return insights.refetch_requests(read_table(spark, folder, "feed_catalog"), read_table(spark, folder, "polls"))
 
 
+def polling_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls of each feed that failed, were wasted or came too late to catch every item."""
+    polls = read_table(spark, folder, "polls")
+    return changes.polling_review(polls, _parsed(polls))
+
+
 def feed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Items that came or went between one response of a feed and the next.
 

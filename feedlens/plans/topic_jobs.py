@@ -242,6 +242,11 @@ def hourly_term_presence(spark: SparkSession, folder: str) -> DataFrame:
     return windows.hourly_term_presence(topic_tokens(spark, folder))
 
 
+def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms that break out in each hour, against the day before it."""
+    return windows.trending_terms(topic_tokens(spark, folder))
+
+
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     return windows.vocabulary_growth(topic_tokens(spark, folder))
 

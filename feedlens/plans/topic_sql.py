@@ -243,6 +243,27 @@ FROM (SELECT date_trunc('hour', ts) AS hour_start, term, count(*) AS items FROM
 JOIN per_hour h USING (hour_start)
 """
 
+TRENDING_TERMS = r"""
+WITH per_hour AS (SELECT date_trunc('hour', ts) AS h, count(*) AS n FROM tok GROUP BY 1),
+term_hours AS (SELECT date_trunc('hour', ts) AS h, term, count(*) AS a FROM tf GROUP BY 1, 2),
+totals AS (
+  SELECT now.h, any_value(now.n) AS n, sum(old.n) AS m
+  FROM per_hour now JOIN per_hour old ON old.h < now.h AND old.h >= now.h - INTERVAL 24 HOUR GROUP BY 1
+),
+compared AS (
+  SELECT now.h, now.term, any_value(now.a) AS a, coalesce(sum(old.a), 0) AS b
+  FROM term_hours now LEFT JOIN term_hours old ON old.term = now.term AND old.h < now.h AND old.h >= now.h - INTERVAL 24 HOUR
+  GROUP BY 1, 2
+),
+scored AS (
+  SELECT h, term, a, b, (a / n - b / m) / sqrt((a + b) / (n + m) * (1 - (a + b) / (n + m)) * (1 / n + 1 / m)) AS z
+  FROM compared JOIN totals USING (h) WHERE a * m > b * n
+)
+SELECT h AS hour_start, CAST(row_number() OVER (PARTITION BY h ORDER BY z DESC, term) AS INT) AS rank, term, a AS items,
+  CAST(b AS BIGINT) AS before, z
+FROM scored QUALIFY rank <= 10
+"""
+
 VOCABULARY_GROWTH = r"""
 WITH hours AS (
   SELECT unnest(generate_series(min(date_trunc('hour', ts)), max(date_trunc('hour', ts)), INTERVAL 1 HOUR)) AS hour_start

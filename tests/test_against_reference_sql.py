@@ -43,6 +43,7 @@ CASES = [
     ("keyword_window_counts", topic_jobs.keyword_window_counts, sql.KEYWORD_WINDOW_COUNTS),
     ("top_words_per_window", topic_jobs.top_words_per_window, sql.TOP_WORDS_PER_WINDOW),
     ("hourly_term_presence", topic_jobs.hourly_term_presence, sql.HOURLY_TERM_PRESENCE),
+    ("trending_terms", topic_jobs.trending_terms, sql.TRENDING_TERMS),
     ("vocabulary_growth", topic_jobs.vocabulary_growth, sql.VOCABULARY_GROWTH),
     ("approx_frequent_words", topic_jobs.approx_frequent_words, sql.FREQUENT_TOKENS),
     ("resent_payloads", topic_jobs.resent_payloads, sql.RESENT_PAYLOADS),
@@ -70,7 +71,7 @@ def test_job_matches_reference_sql(spark, sf001, name, job, body):
 
 
 ODD_CASES = {"decode_messages", "message_fields", "clean_tokens", "running_tfidf", "windowed_title_counts",
-             "top_words_per_window", "message_totals", "title_tokens", "resent_payloads", "vocabulary_growth",
+             "top_words_per_window", "message_totals", "title_tokens", "resent_payloads", "vocabulary_growth", "trending_terms",
              "search_items", "producer_quality", "refetch_requests", "live_headline_trends"}
 
 

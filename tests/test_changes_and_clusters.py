@@ -53,6 +53,23 @@ def test_changes_equal_a_plain_comparison(spark, data_dir, tables):
     assert stored["poll-rejects"].where("level = 'document' AND reason IS NOT NULL").count() > 0
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_polling_review_equals_a_plain_count(spark, data_dir, tables):
+    folder, last, expected = os.path.join(data_dir, tables), {}, defaultdict(lambda: [0] * 5)
+    for poll in sorted(model.table_rows(folder, "polls"), key=lambda r: (r["polled_at"], r["poll_id"])):
+        seen, url = expected[poll["url"]], poll["url"]
+        seen[0] += 1
+        items = response_items(poll["body"]) if poll["body"] and poll["http_status"] != 304 else None
+        if items is None:
+            seen[1 if poll["http_status"] == 304 else 3] += 1
+            continue
+        before, last[url] = last.get(url), items
+        seen[1 if items == before else 2] += 1
+        seen[4] += bool(before and items and not before & items)
+    got = {r.url: [r.polls, r.unchanged, r.changed, r.failed, r.gaps] for r in feed_jobs.polling_review(spark, folder).collect()}
+    assert got == expected
+
+
 def vectors_of(corpus: list[str]) -> np.ndarray:
     weights, out = model.bucket_idf(set(corpus)), np.zeros((len(corpus), 20))
     number = {title: i for i, title in enumerate(corpus)}
