@@ -151,10 +151,11 @@ def score_against_registry(tokens: DataFrame, registry: Registry,
                            keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Score items against a fixed registry: ``tf * log10(N / df)``; unknown terms omitted.
 
-    The registry has one row per term; Spark chooses broadcast or a shuffle join by its
-    measured size, and AQE splits a hot term on the item side.
+    Both sides are shuffled by term, and AQE splits a hot term on the item side. Spark's size
+    estimates do not know how many terms a token list holds, so left to them it would collect
+    the terms of all items on the driver for a broadcast.
     """
-    tf = term_frequency(tokens, keep=keep)
+    tf = term_frequency(tokens, keep=keep).hint("merge")
     return (
         tf.join(registry.terms.select("term", "df").where(F.col("df") > 0), "term", "inner")
         .withColumn("tfidf", F.col("tf") * F.log10(F.lit(float(registry.n_docs)) / F.col("df")))

@@ -64,6 +64,13 @@ def test_numbering_spreads_items_over_blocks(spark, sf001):
     assert len(sizes) == 8 and max(sizes) < 0.25 * sum(sizes)
 
 
+def test_scoring_never_broadcasts_the_items(spark):
+    items = spark.range(400).selectExpr("0 AS partition", "id AS offset", "array('rain', concat('w', id % 7)) AS tokens")
+    scored = tfidf.score_against_registry(items, tfidf.build_registry(items.where("offset < 350")))
+    assert len(scored.collect()) == 800
+    assert "Broadcast" not in _plan(scored)
+
+
 def test_feed_and_headline_jobs_reuse_stored_rows(spark, sf001):
     from feedlens.plans import feed_jobs
 
