@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 import model
-from feedlens.operators import tfidf
+from feedlens.operators import records, tfidf
 from feedlens.plans import topic_jobs
 
 
@@ -71,6 +71,26 @@ def test_scoring_never_broadcasts_the_items(spark):
     assert "Broadcast" not in _plan(scored)
 
 
+def test_word_counts_use_more_tasks_for_a_larger_topic(spark, tmp_path):
+    tasks = []
+    for files in (1, 8):
+        rows = spark.range(0, 60 * files, 1, files).selectExpr(
+            "CAST(0 AS INT) AS partition", "id AS offset", "timestamp_seconds(1772800000 + id) AS timestamp",
+            """CAST('{"description": "rain and rain"}' AS BINARY) AS value""")
+        rows.union(rows.where("offset = 7")).coalesce(files).write.parquet(f"{tmp_path}/{files}/messages.parquet")
+        counts = topic_jobs.windowed_word_counts(spark, f"{tmp_path}/{files}")
+        tasks.append(counts.rdd.getNumPartitions())
+        totals = dict(counts.groupBy("word").agg(F.sum("count")).collect())
+        assert totals == {"rain": 120 * files, "and": 60 * files}
+    assert tasks[1] >= 2 * tasks[0] >= 32
+
+
+def test_records_use_more_tasks_for_a_larger_topic(spark):
+    rows = spark.range(0, 90, 1, 40).selectExpr("id % 2 AS partition", "id % 80 AS offset", "timestamp_seconds(id % 80) AS timestamp")
+    kept = records.records(rows)
+    assert kept.count() == 80 and kept.rdd.getNumPartitions() == 160
+
+
 def test_feed_and_headline_jobs_reuse_stored_rows(spark, sf001):
     from feedlens.plans import feed_jobs
 
