@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import model
 from feedlens.operators import records, tfidf
 from feedlens.plans import topic_jobs
+from feedlens.sources.tables import shuffle_tasks
 
 
 def _within(estimates: dict, exact: dict):
@@ -91,6 +92,15 @@ def test_records_use_more_tasks_for_a_larger_topic(spark):
     assert kept.count() == 80 and kept.rdd.getNumPartitions() == 160
 
 
+def test_records_of_large_splits_are_not_sorted_before_the_shuffle(spark):
+    """However few splits a table has, its tasks follow its rows."""
+    assert shuffle_tasks(spark.range(0, 1_000_000, 1, 1)) == 8
+    for splits in (1, spark.sparkContext.defaultParallelism - 1):
+        rows = spark.range(0, 80, 1, splits).selectExpr("0 as partition", "id as offset", "timestamp_seconds(id) as timestamp", "binary(string(id)) as value")
+        plan = _plan(records.records(rows.union(rows).coalesce(splits)))
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_feed_and_headline_jobs_reuse_stored_rows(spark, sf001):
     from feedlens.plans import feed_jobs
 
