@@ -39,6 +39,27 @@ def _mixed(x: int) -> int:
     return int(mix(np.array([x & (1 << 64) - 1], np.uint64))[0])
 
 
+def _places(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All indices ``start[i] .. start[i] + sizes[i] - 1``, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)
+
+
+class Lists:
+    """Number lists of different sizes behind each other in one array."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+        self.start = np.cumsum(sizes) - sizes
+
+    def take(self, which: np.ndarray) -> Lists:
+        sizes = self.sizes[which]
+        return Lists(self.values[_places(self.start[which], sizes)], sizes)
+
+    def __add__(self, other: Lists) -> Lists:
+        return Lists(np.concatenate([self.values, other.values]), np.concatenate([self.sizes, other.sizes]))
+
+
 class PieceCoder:
     """Encodes and decodes with the pieces of a ``.model`` file that has byte pieces."""
 
@@ -65,8 +86,7 @@ class PieceCoder:
         self.width = np.uint16 if len(self.spelled) <= 1 << 16 else np.uint32
         self.limit = int(dropout * (1 << 32))
         self.seed, self.memory = seed, memory
-        #: Pieces of each run without dropout, and the merges that were made.
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self._forget()
 
     def _tabulate(self) -> None:
         """Piece of each character, and all pairs of pieces that merge, as sorted arrays."""
@@ -80,43 +100,50 @@ class PieceCoder:
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         self.pair, self.pair_rank, self.pair_piece = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
 
+    def _forget(self) -> None:
+        #: Number of each run met, and by number its pieces without dropout and the merges that were made.
+        self.known: dict[str, int] = {}
+        self.usual = Lists(np.zeros(0, self.width), np.zeros(0, np.int64))
+        self.merges = Lists(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
     def _learn(self, runs: list[str]) -> None:
         """Remember the pieces without dropout, and the merges (``start << 8 | size``) that lead to them."""
         for first in range(0, len(runs), _DRAWN):
             part, made = runs[first:first + _DRAWN], []
-            ids = self._cut_all(part, None, made)
+            self.usual += self._cut_all(part, None, made)
             owner, merges = (np.concatenate(x) for x in zip(*made, strict=True))
             order = np.argsort(owner, kind="stable")
-            ends = (8 * np.searchsorted(owner[order], np.arange(len(part)), "right")).tolist()
-            flat = merges[order].tobytes()
-            self.known.update((run, (i, flat[a:b])) for run, i, a, b in zip(part, ids, [0, *ends], ends))
+            self.merges += Lists(merges[order].astype(np.uint64), np.bincount(owner, minlength=len(part)))
+            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
 
-    def _cut_all(self, runs: list[str], draws: np.ndarray | None, made: list | None = None) -> list[bytes]:
+    def _cut_all(self, runs: list[str], draws: np.ndarray | None, made: list | None = None) -> Lists:
         """Pieces of many runs. Each step merges the best pair of every run.
 
         With ``draws``, a random number for each run, merges are skipped by their hash. ``made``
         collects the runs' numbers and the merges.
         """
-        out, sizes = [b""] * len(runs), np.fromiter(map(len, runs), np.int64, len(runs))
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
         pieces = self.char_piece[np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32)].astype(np.int64)
         owner = np.repeat(np.arange(len(runs)), sizes)
         plain = sizes <= 40
         plain[owner[pieces < 0]] = False
         made = [] if made is None else made
         made.append((owner[:0], owner[:0]))
+        done = [(owner[:0], np.zeros(0, self.width))]
         for i in np.flatnonzero(~plain).tolist():
-            out[i], merges = self._cut(runs[i], None if draws is None else int(draws[i]))
+            raw, merges = self._cut(runs[i], None if draws is None else int(draws[i]))
+            ids = np.frombuffer(raw, self.width)
+            done.append((np.full(len(ids), i), ids))
             made.append((np.full(len(merges), i), np.array(merges, np.int64)))
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start = _places(np.zeros(len(runs), np.int64), sizes)
         keep = plain[owner]
-        for run, ids in self._merged(pieces[keep], owner[keep], start[keep], draws, made):
-            out[run] = ids
-        return out
+        done += self._merged(pieces[keep], owner[keep], start[keep], draws, made)
+        owner, ids = (np.concatenate(x) for x in zip(*done, strict=True))
+        return Lists(ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(runs)))
 
     def _merged(self, piece, owner, start, draws, made):
-        """Yield each run's number and final piece ids; ``made`` is added to."""
+        """Yield numbers of finished runs with their final piece ids; ``made`` is added to."""
         none, size = np.int64(1 << 40), np.ones(len(piece), np.int64)
-        done_piece, done_owner = [], []
         rank, target = np.full(len(piece), none), np.zeros(len(piece), np.int64)
         fresh = np.arange(len(piece))
         while len(piece):
@@ -138,8 +165,7 @@ class PieceCoder:
             open_run = best >> 8 < none
             if not open_run.all():
                 stays = np.repeat(open_run, lengths)
-                done_piece.append(piece[~stays])
-                done_owner.append(owner[~stays])
+                yield owner[~stays], piece[~stays].astype(self.width)
                 piece, owner, start, size, rank, target, marks = (x[stays] for x in (piece, owner, start, size, rank, target, marks))
                 if not len(piece):
                     break
@@ -160,14 +186,6 @@ class PieceCoder:
             renewed[moved[left]] = renewed[moved[before]] = True
             fresh = np.flatnonzero(renewed)
             piece, owner, start, size, rank, target = (x[keep] for x in (piece, owner, start, size, rank, target))
-        if done_owner:
-            owner = np.concatenate(done_owner)
-            order = np.argsort(owner, kind="stable")
-            owner, ids = owner[order], np.concatenate(done_piece)[order].astype(self.width)
-            heads = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            raw, step = ids.tobytes(), ids.itemsize
-            for run, a, b in zip(owner[heads].tolist(), heads.tolist(), [*heads[1:].tolist(), len(ids)], strict=True):
-                yield run, raw[a * step:b * step]
 
     def _cut(self, run: str, draw: int | None) -> tuple[bytes, list[int]]:
         """Piece ids of blanks and one word, merged from an agenda of neighbours, and the merges."""
@@ -212,23 +230,40 @@ class PieceCoder:
                     out.append(known)
         return np.array(out, self.width).tobytes(), made
 
-    def _draw(self, runs: list[str], draws: np.ndarray) -> list[bytes]:
+    def _draw(self, runs: list[str], draws: np.ndarray, limits: np.ndarray | None = None) -> list[bytes]:
         """Pieces of each occurrence of a run, given a random number for each.
 
+        With ``limits``, the pieces of all runs between one limit and the next are put together.
+        """
+        parts = [self._drawn(runs[a:a + _DRAWN], draws[a:a + _DRAWN]) for a in range(0, len(runs), _DRAWN)]
+        return self._joined(parts, np.arange(len(runs) + 1) if limits is None else limits)
+
+    def _joined(self, parts: list[Lists], limits: np.ndarray) -> list[bytes]:
+        raw = b"".join(p.values.tobytes() for p in parts)
+        ends = np.cumsum(np.concatenate([[0], *(p.sizes for p in parts)]), dtype=np.int64) * np.dtype(self.width).itemsize
+        at = ends[limits].tolist()
+        return [raw[a:b] for a, b in zip(at, at[1:])]
+
+    def _numbers(self, runs: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
+
+    def _drawn(self, runs: list[str], draws: np.ndarray) -> Lists:
+        """Pieces of some runs, as ``_draw``.
+
         A run is cut anew only where one of the merges behind its usual pieces is skipped;
         skipping any other merge changes nothing.
         """
-        held = list(map(self.known.__getitem__, runs))
-        out, made = [ids for ids, _ in held], [m for _, m in held]
-        merges = np.frombuffer(b"".join(made), np.uint64)
-        owner = np.repeat(np.arange(len(runs)), np.fromiter(map(len, made), np.int64, len(made)) // 8)
+        number = self._numbers(runs)
+        made = self.merges.take(number)
+        skipped = mix(np.repeat(draws, made.sizes) + made.values) >> np.uint64(32) < np.uint64(self.limit)
         hit = np.zeros(len(runs), bool)
-        hit[owner[mix(draws[owner] + merges) >> np.uint64(32) < np.uint64(self.limit)]] = True
+        hit[np.repeat(np.arange(len(runs)), made.sizes)[skipped]] = True
         changed = np.flatnonzero(hit)
-        names = changed.tolist()
-        for i, ids in zip(names, self._cut_all([runs[i] for i in names], draws[changed]), strict=True):
-            out[i] = ids
-        return out
+        anew = self._cut_all([runs[i] for i in changed.tolist()], draws[changed])
+        same = np.flatnonzero(~hit)
+        place = np.empty(len(runs), np.int64)
+        place[same], place[changed] = np.arange(len(same)), len(same) + np.arange(len(changed))
+        return (self.usual.take(number[same]) + anew).take(place)
 
     def encode(self, texts: list[str | None], names: list | None = None) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty or null one.
@@ -237,20 +272,20 @@ class PieceCoder:
         """
         cut = [_RUN.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > self.memory // 2:
-            self.known.clear()
+            self._forget()
         runs = list(chain.from_iterable(cut))
         self._learn(list(set(runs).difference(self.known)))
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        limits = np.cumsum(np.r_[0, sizes])
         if self.limit:
             keys = [int.from_bytes(hashlib.blake2b(f"{self.seed}:{name}:{text}".encode(), digest_size=8).digest(), "little")
                     for name, text in zip(names or [None] * len(texts), texts, strict=True)]
-            sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-            place = np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            place = _places(np.zeros(len(cut), np.int64), sizes)
             draws = mix(np.repeat(np.array(keys, np.uint64), sizes) + place.astype(np.uint64))
-            ids = [i for a in range(0, len(runs), _DRAWN) for i in self._draw(runs[a:a + _DRAWN], draws[a:a + _DRAWN])]
+            ids = self._draw(runs, draws, limits)
         else:
-            ids = [self.known[run][0] for run in runs]
-        ends = np.cumsum([0, *map(len, cut)]).tolist()
-        return [np.frombuffer(b"".join(ids[a:b]), self.width).astype(np.int32) for a, b in zip(ends, ends[1:])]
+            ids = self._joined([self.usual.take(self._numbers(runs))], limits)
+        return [np.frombuffer(raw, self.width).astype(np.int32) for raw in ids]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose pieces ``ids`` are."""

@@ -76,6 +76,17 @@ def test_dropout_is_drawn_for_each_occurrence():
     assert coder._draw(runs, draws) == [coder._cut(run, int(draw))[0] for run, draw in zip(runs, draws, strict=True)]
 
 
+def test_words_are_remembered_in_arrays():
+    """Pieces of words met before are two arrays and a number each, and forgetting them changes nothing."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [" ".join(f"word{i * k} of" for i in range(50)) for k in range(1, 9)] + [None, "", "a▁b " * 3, "long" * 20]
+    coder, forgetful = PieceCoder(path, 0.3), PieceCoder(path, 0.3, memory=2)
+    pieces = [ids.tolist() for ids in coder.encode(texts)]
+    assert pieces == [forgetful.encode([text])[0].tolist() for text in texts]
+    assert sorted(coder.known.values()) == list(range(len(coder.known)))
+    assert len(coder.usual.sizes) == len(coder.merges.sizes) == len(coder.known) > len(forgetful.known)
+
+
 def test_contamination(spark):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     docs = spark.createDataFrame([(1, f"Before. {item.upper()}! After", "x"), (2, "clean words here", "x"), (3, None, "x"),
