@@ -35,6 +35,8 @@ from feedlens.session import run_folder, ship_package
 _WORDS = byte_table()
 #: Stands for a null id; such rows come after all others.
 _LAST = (1 << 63) - 1
+#: Surroundings whose windows are compared at once; the arrays for it take some 20 KB for each.
+_SOLVED = 2_000
 
 
 @dataclass(frozen=True)
@@ -151,6 +153,19 @@ def _load(table: pa.Table, kind: Windows) -> Surroundings:
     return Surroundings(*(table[c].to_numpy() for c in ("anchor", "first", "before")), units, bounds)
 
 
+def _by_anchor(table: pa.Table, rows: int = _SOLVED) -> Iterator[pa.Table]:
+    """The table in parts of at most ``rows`` rows (or one anchor), each with all rows of its anchors."""
+    table = table.sort_by("anchor")
+    anchor = table["anchor"].to_numpy()
+    ends = np.flatnonzero(np.r_[anchor[1:] != anchor[:-1], True]) + 1
+    first = 0
+    while first < len(anchor):
+        whole, one = np.searchsorted(ends, [first + rows, first], side="right")
+        last = int(ends[max(whole - 1, one)])
+        yield table.slice(first, last - first)
+        first = last
+
+
 #: Gives each surroundings the most and the least units before the anchor of a repeated
 #: window, or (-1, -1) if none is.
 Resolver = Callable[[Surroundings, Windows], tuple[np.ndarray, np.ndarray]]
@@ -167,10 +182,10 @@ def _resolve(texts: DataFrame, kind: Windows, resolver: Resolver, task_rows: int
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if held:
-            table = pa.Table.from_batches(held)
-            most, least = resolver(_load(table, kind), kind)
-            yield from table.select(["anchor", "around"]).append_column("most", pa.array(most.astype(np.int32))).append_column(
-                "least", pa.array(least.astype(np.int32))).combine_chunks().to_batches()
+            for table in _by_anchor(pa.Table.from_batches(held)):
+                most, least = resolver(_load(table, kind), kind)
+                yield from table.select(["anchor", "around"]).append_column("most", pa.array(most.astype(np.int32))).append_column(
+                    "least", pa.array(least.astype(np.int32))).combine_chunks().to_batches()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlens.llm.jaccard_join import _rare_shingles, keep_one_of_each, near_duplicates
@@ -59,6 +60,17 @@ def test_anchors_of_texts_longer_than_a_position(monkeypatch):
         assert units.anchors(grams, bounds, window, k).tolist() == expected
 
 
+def test_anchors_are_compared_in_small_parts():
+    anchor = np.random.default_rng(5).integers(0, 40, 500)
+    anchor[:100] = 7
+    parts = list(repeats._by_anchor(pa.table({"anchor": anchor, "row": np.arange(500)}), rows=30))
+    assert sorted(row for part in parts for row in part["row"].to_pylist()) == list(range(500))
+    held = [set(part["anchor"].to_pylist()) for part in parts]
+    assert sum(map(len, held)) == len(set().union(*held)) == len(set(anchor.tolist()))
+    assert all(part.num_rows <= 30 or kinds == {7} for part, kinds in zip(parts, held))
+    assert not list(repeats._by_anchor(pa.table({"anchor": anchor[:0]})))
+
+
 def test_removal_keeps_columns_and_untouched_texts(docs):
     left = {r.doc_id: r for r in remove_repeated_bytes(docs, threshold=60).collect()}
     assert left[0].text is None and left[1].text == "" and left[5].text == "a b c" and left[5].spans == "s"
