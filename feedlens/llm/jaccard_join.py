@@ -30,7 +30,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import components
-from feedlens.llm.rows import free_name
+from feedlens.llm.rows import free_name, split_by_keys
 from feedlens.llm.units import Sequence, Slice, byte_table, mix, slices, words
 from feedlens.session import run_folder, ship_package
 
@@ -210,7 +210,9 @@ def _candidate_sets(docs: DataFrame, rows: DataFrame, store: str, percent: int)
                     [pa.array(names[[part.first + i for i in keep]], pa.int64()), pa.array([len(sets[i]) for i in keep], pa.int64()),
                      pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))], names=["set", "n", "shingles"])
 
-    found = spark.read.parquet(f"{store}/chosen").join(docs, F.col("id").eqNullSafe(F.col("doc")))
+    chosen = spark.read.parquet(f"{store}/chosen")
+    texts, _ = split_by_keys(docs, [F.col("doc")], chosen.select("id"))
+    found = chosen.join(texts, F.col("id").eqNullSafe(F.col("doc")))
     found.select("set", "text").mapInArrow(load, "set long, n long, shingles array<long>").dropDuplicates(["set"]).write.parquet(f"{store}/sets")
     return spark.read.parquet(f"{store}/sets")
 
@@ -367,12 +369,13 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     key_id, key_hash = free_name(docs, "key_id"), free_name(docs, "key_hash")
     marked = (keys.join(best, "group").select(F.col("id").alias(key_id), F.col("text_hash").alias(key_hash), "copies", kept.alias("stays"))
               .where("not stays or copies > 1").select(key_id, key_hash, "stays"))
-    # Stored apart, each part has a known size, and a small one is sent to the texts.
+    # Stored apart, each part has a known size, and a small one is sent to the texts. Texts that are not marked stay where they are.
     store = run_folder(docs.sparkSession, "kept")
     marked.write.partitionBy("stays").parquet(f"{store}/marked")
     marked = docs.sparkSession.read.schema(marked.schema).parquet(f"{store}/marked")
-    same = (F.col(id_col).cast("long").eqNullSafe(F.col(key_id))
-            & (F.xxhash64(F.col(text_col).cast("string")) == F.col(key_hash)))
-    others = docs.join(marked.select(key_id, key_hash), same, "left_anti")
-    repeated = docs.join(marked.where("stays").select(key_id, key_hash), same, "left_semi")
-    return others.union(repeated.dropDuplicates([id_col, text_col]))
+    row_id, row_hash = F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string"))
+    same = row_id.eqNullSafe(F.col(key_id)) & (row_hash == F.col(key_hash))
+    likely, unmarked = split_by_keys(docs, [row_id, row_hash], marked.select(key_id, key_hash))
+    others = likely.join(marked.select(key_id, key_hash), same, "left_anti")
+    repeated = likely.join(marked.where("stays").select(key_id, key_hash), same, "left_semi")
+    return unmarked.union(others).union(repeated.dropDuplicates([id_col, text_col]))

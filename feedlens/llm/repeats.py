@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.rows import append_columns, free_name
+from feedlens.llm.rows import append_columns, free_name, split_by_keys
 from feedlens.llm.units import Sequence, Slice, anchors, byte_table, byte_units, mix, slices, words
 from feedlens.session import run_folder, ship_package
 
@@ -94,6 +94,7 @@ def _surroundings(docs: DataFrame, kinds: DataFrame, kind: Windows, id_col: str,
     wanted = kinds.groupBy("at.id", "at.tag").agg(
         F.collect_list(F.struct("anchor", "around", "first", F.col("at.place").alias("place"))).alias("wanted"))
     texts = docs.select(*_text_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
+    texts, _ = split_by_keys(texts, [F.col("id"), F.col("tag")], kinds.select("at.id", "at.tag").distinct())
     joined = wanted.join(texts, ["id", "tag"]).select("text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,8 +242,9 @@ def repeated_spans(docs: DataFrame, kind: Windows, resolver: Resolver, id_col: s
     inner = members.where(~F.col("mixed"))
     inner = inner.where("id > first") if kind.earlier_only else inner
     none = F.lit(None).cast("int")
-    return (ends.unionByName(inner.select("id", "tag", "place", none.alias("most"), none.alias("least")))
-            .groupBy("id", "tag").agg(F.collect_list(F.struct("place", "most", "least")).alias("spans")))
+    (ends.unionByName(inner.select("id", "tag", "place", none.alias("most"), none.alias("least")))
+     .groupBy("id", "tag").agg(F.collect_list(F.struct("place", "most", "least")).alias("spans")).write.parquet(f"{store}/spans"))
+    return spark.read.parquet(f"{store}/spans")
 
 
 def covered_units(spans: pa.StructArray, n: int, kind: Windows) -> np.ndarray:
@@ -259,11 +261,16 @@ def covered_units(spans: pa.StructArray, n: int, kind: Windows) -> np.ndarray:
 
 def apply_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, fields: list[T.StructField],
                 function: Callable[[bytes, pa.StructArray | None], tuple]) -> DataFrame:
-    """``docs`` with the values of ``function`` for each text and its repeated spans, if any."""
+    """``docs`` with the values of ``function`` for each text and its repeated spans, if any.
+
+    Only texts that may have spans are shuffled.
+    """
     key, name, other = (free_name(docs, c) for c in ("text_key", "spans", "found"))
-    held = docs.withColumn(key, F.struct(*_text_key(id_col, text_col)))
+    likely, others = split_by_keys(docs, _text_key(id_col, text_col), spans.select("id", "tag"))
+    held = likely.withColumn(key, F.struct(*_text_key(id_col, text_col)))
     found = spans.select(F.struct("id", "tag").alias(other), F.col("spans").alias(name))
     joined = held.join(found, F.col(key) == F.col(other), "left").select(*docs.columns, name)
+    joined = joined.union(others.withColumn(name, F.lit(None).cast(found.schema[name].dataType)))
     at = docs.columns.index(text_col)
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:

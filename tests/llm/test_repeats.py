@@ -9,9 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.llm.jaccard_join import _rare_shingles, keep_one_of_each, near_duplicates
 from feedlens.llm import repeats, substring_dedup, units
+from feedlens.llm.rows import split_by_keys
 from feedlens.llm.substring_dedup import digest_repeated_words
 from feedlens.llm.suffix_dedup import digest_repeated_bytes, remove_repeated_bytes
 
@@ -132,6 +134,18 @@ def test_one_row_of_each_component_stays(spark):
     assert kept == Counter([(1, copy), (2, other), (3, third), (None, fourth), (5, ""), (5, ""), (None, None)])
 
 
+def test_only_rows_that_may_have_a_key_are_set_apart(spark):
+    docs = spark.range(20_000).selectExpr("if(id = 7, null, id) as id", "concat('text ', id % 10000) as text")
+    wanted = spark.createDataFrame([(None, "text 7"), *((i, f"text {i}") for i in range(0, 9000, 9))], "id long, text string")
+    likely, others = split_by_keys(docs, [F.col("id"), F.col("text")], wanted)
+    first, rest = ({tuple(r) for r in part.collect()} for part in (likely, others))
+    assert {tuple(r) for r in wanted.collect()} <= first
+    assert not first & rest and len(first | rest) == 20_000
+    assert len(first) < 1000 + 20_000 / 10
+    likely, others = split_by_keys(docs, [F.col("id"), F.col("text")], wanted.limit(0))
+    assert likely.count() == 0 and others.count() == 20_000
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert digest_repeated_bytes(none).count() == digest_repeated_words(none).count() == near_duplicates(none).count() == 0
