@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +44,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
-        #: Ids of words, and of the parts between which the tokenizer always cuts.
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added.values()) or r"(?!)")
+        #: An added token that is found between any two words, and its id.
+        self.mark = next(((t.content, i) for i, t in added.items() if t.special and not (t.single_word or t.normalized)), None)
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.memory, self.held = memory, 0
         once, apart = self._encode([" a  b\n", "a", "b"])[0], self._encode(["a", "b"])
         self.by_word = once == b"".join(apart)
@@ -56,41 +57,39 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """As ``_encode`` for words, by the tokenizer's own steps on all of them at once."""
-        plain = [w for w in words if w.isprintable() and not self.added.search(w)]
-        text, steps = " ".join(plain), self.tokenizer
-        text = steps.normalizer.normalize_str(text) if steps.normalizer else text
-        found, end = [], -1
-        for part, (first, last) in steps.pre_tokenizer.pre_tokenize_str(text) if steps.pre_tokenizer and plain else []:
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.parts[part] = array("I", [t.id for t in steps.model.tokenize(part)]).tobytes()
-            if first == end:
-                found[-1] += ids
-            else:
-                found.append(ids)
-            end = last
-        if len(found) != len(plain):  # other white space than blanks, or words that leave nothing
-            return self._encode(words)
-        if len(plain) == len(words):
-            return found
-        held = dict(zip(plain, found, strict=True))
-        others = [w for w in words if w not in held]
-        held.update(zip(others, self._encode(others), strict=True))
-        return [held[w] for w in words]
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """As ``_encode`` for words, as texts of many words with an added token between them."""
+        plain = [w for w in words if not self.added.search(w)]
+        if self.mark is None or len(plain) < len(words):
+            held = dict(zip(plain, self._encode_words(plain), strict=True)) if self.mark else {}
+            others = [w for w in words if w not in held]
+            held.update(zip(others, self._encode(others), strict=True))
+            return [held[w] for w in words]
+        out, (name, number) = [], self.mark
+        for first in range(0, len(words), 20_000):
+            ids = self._encode([name.join(words[first:first + 20_000])])[0]
+            ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == number) * _ID_BYTES
+            out += [ids[i:j] for i, j in zip([0, *(ends + _ID_BYTES).tolist()], [*ends.tolist(), len(ids)], strict=True)]
+        return out
+
+    def encode(self, texts: pa.Array | list[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text; none for null and empty ones."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.binary()).cast(pa.string())
         if not self.by_word:
-            return self._encode([(text or b"").decode() for text in texts])
+            return self._encode([text or "" for text in texts.to_pylist()])
         if self.held > self.memory:
-            self.known, self.parts, self.held = {}, {}, 0
-        cut = [text.split() if text else [] for text in texts]
-        fresh = list(set().union(*cut).difference(self.known))
+            self.known, self.held = {}, 0
+        cut = pc.ascii_split_whitespace(texts)
+        words = cut.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_pylist()
+        fresh = [word for word in distinct if word and word not in self.known]
         ids = self._encode_words([word.decode() for word in fresh])
         self.known.update(zip(fresh, ids, strict=True))
         self.held += sum(map(len, fresh)) + sum(map(len, ids))
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        found = pa.array([self.known.get(word, b"") for word in distinct], pa.large_binary()).take(words.indices)
+        _, ends, data = found.buffers()
+        ends = np.frombuffer(ends, np.int64)[cut.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[i:j]) for i, j in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -105,10 +104,10 @@ def _token_pieces(path: str, size: int, end_id: int):
         encoder, part = _encoder(path), TaskContext.get().partitionId()
         end, seen = array("I", [end_id]).tobytes(), np.zeros(size + 1, np.int64)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                rows = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, 1000):
+                rows = batch.slice(first, 1000)
                 owner, start, ids, total, nth = [], [], [], [], []
-                for i, held in enumerate(encoder.encode(rows.column(1).cast(pa.binary()).to_pylist())):
+                for i, held in enumerate(encoder.encode(rows.column(1))):
                     held += end
                     for at in range(0, len(held), size * _ID_BYTES):
                         piece = held[at:at + size * _ID_BYTES]

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlens.llm.packing import WordEncoder, pack_documents, pack_lengths
@@ -31,6 +32,16 @@ def test_ids_equal_whole_encoding(name):
         assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain_ids(tokenizer_path(name), t) for t in TEXTS]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder, calls = WordEncoder(tokenizer_path()), []
+    plain = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: calls.append(len(texts)) or plain(texts))
+    texts = [" ".join(f"w{i}.\x1cé{j}" for j in range(i)) for i in range(40)]
+    got = encoder.encode(pa.array([None, *texts]))
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [[], *(plain_ids(tokenizer_path(), t) for t in texts)]
+    assert calls == [1]
+
+
 @pytest.mark.parametrize("size", [16, 2048])
 def test_documents_can_be_read_back_from_sequences(spark, size):
     docs = spark.createDataFrame([(i if i else None, t, 3) for i, t in enumerate(TEXTS)], "doc_id long, text string, length int").repartition(3)
